@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from variantlab.functions.numeric import poly
@@ -114,14 +114,22 @@ AS241_F = [1.0, 5.99832206555887937690e-1, 1.36929880922735805310e-1, 1.48753612
            2.04426310338993978564e-15]
 
 
-def normal_quantile(p: Column) -> Column:
-    """Inverse standard normal CDF for 0 < p < 1 (AS 241, about 1e-16)."""
-    q = p - 0.5
-    r_central = F.lit(0.180625) - q * q
-    central = q * poly(r_central, AS241_A) / poly(r_central, AS241_B)
-    r = F.sqrt(-F.log(F.least(p, F.lit(1.0) - p)))
-    near = poly(r - 1.6, AS241_C) / poly(r - 1.6, AS241_D)
-    far = poly(r - 5.0, AS241_E) / poly(r - 5.0, AS241_F)
-    tail = F.when(r <= 5.0, near).otherwise(far)
-    signed_tail = F.when(q < 0, -tail).otherwise(tail)
-    return F.when(F.abs(q) <= 0.425, central).otherwise(signed_tail)
+def with_normal_quantile(df: DataFrame, p: str, out: str) -> DataFrame:
+    """Add ``out`` = inverse standard normal CDF of column ``p`` (0 < p < 1).
+
+    AS 241 is accurate to about 1e-16.  The shared terms are added as
+    columns one step at a time so that the generated code stays small.
+    """
+    q, rc, r, s1, s2 = (f"_{out}_{name}" for name in ("q", "rc", "r", "s1", "s2"))
+    staged = (
+        df.withColumn(q, F.col(p) - 0.5)
+        .withColumn(rc, F.lit(0.180625) - F.col(q) * F.col(q))
+        .withColumn(r, F.sqrt(-F.log(F.least(F.col(p), F.lit(1.0) - F.col(p)))))
+        .withColumn(s1, F.col(r) - 1.6)
+        .withColumn(s2, F.col(r) - 5.0)
+    )
+    central = F.col(q) * poly(F.col(rc), AS241_A) / poly(F.col(rc), AS241_B)
+    near = poly(F.col(s1), AS241_C) / poly(F.col(s1), AS241_D)
+    far = poly(F.col(s2), AS241_E) / poly(F.col(s2), AS241_F)
+    tail = F.signum(F.col(q)) * F.when(F.col(r) <= 5.0, near).otherwise(far)
+    return staged.withColumn(out, F.when(F.abs(F.col(q)) <= 0.425, central).otherwise(tail)).drop(q, rc, r, s1, s2)

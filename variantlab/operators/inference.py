@@ -22,7 +22,7 @@ from variantlab.functions.distributions import (
     chi2_upper_p,
     erfc,
     f_upper_p,
-    normal_quantile,
+    with_normal_quantile,
     normal_upper_p,
     t_quantile,
     t_two_sided_p,
@@ -127,9 +127,13 @@ def shapiro_wilk(obs: DataFrame, stats: DataFrame, keys: Sequence[str] = KEY) ->
     ).repartition(*gkeys, "value", "_chunk")
     first = F.col("below") + 1 + F.col("_chunk") * chunk
     last = F.least(F.col("below") + F.col("c"), F.col("below") + (F.col("_chunk") + 1) * chunk)
-    positions = chunks.select(
-        *gkeys, "value", "n", F.explode(F.sequence(first, last)).alias("i")
-    ).withColumn("m", normal_quantile((F.col("i") - 0.375) / (F.col("n") + 0.25)))
+    positions = with_normal_quantile(
+        chunks.select(*gkeys, "value", "n", F.explode(F.sequence(first, last)).alias("i")).withColumn(
+            "_p", (F.col("i") - 0.375) / (F.col("n") + 0.25)
+        ),
+        "_p",
+        "m",
+    )
     i, n, v, m = F.col("i"), F.col("n"), F.col("value"), F.col("m")
     sums = positions.groupBy(*gkeys).agg(
         F.first("n").alias("n"),
@@ -143,23 +147,42 @@ def shapiro_wilk(obs: DataFrame, stats: DataFrame, keys: Sequence[str] = KEY) ->
     ).join(eligible, gkeys)
 
     nd = F.col("n").cast("double")
-    u = F.lit(1.0) / F.sqrt(nd)
-    mn = normal_quantile((nd - 0.375) / (nd + 0.25))
-    mn1 = normal_quantile((nd - 1.375) / (nd + 0.25))
-    root_m = F.sqrt(F.col("big_m"))
-    a_n = mn / root_m + poly(u, [0.0, 0.221157, -0.147981, -2.071190, 4.434685, -2.706056])
-    a_n1 = mn1 / root_m + poly(u, [0.0, 0.042981, -0.293762, -1.752461, 5.682633, -3.582633])
-    phi = (F.col("big_m") - 2 * mn * mn - 2 * mn1 * mn1) / (1 - 2 * a_n * a_n - 2 * a_n1 * a_n1)
+    # Coefficients of the two extreme order statistics (Royston's
+    # polynomial corrections in u = 1/sqrt(n)), then the scale of the others.
+    coef = sums.withColumns(
+        {"_u": F.lit(1.0) / F.sqrt(nd), "_pn": (nd - 0.375) / (nd + 0.25), "_pn1": (nd - 1.375) / (nd + 0.25)}
+    )
+    coef = with_normal_quantile(with_normal_quantile(coef, "_pn", "_mn"), "_pn1", "_mn1")
+    coef = coef.withColumn("_root_m", F.sqrt(F.col("big_m")))
+    coef = coef.withColumns(
+        {
+            "_a_n": F.col("_mn") / F.col("_root_m")
+            + poly(F.col("_u"), [0.0, 0.221157, -0.147981, -2.071190, 4.434685, -2.706056]),
+            "_a_n1": F.col("_mn1") / F.col("_root_m")
+            + poly(F.col("_u"), [0.0, 0.042981, -0.293762, -1.752461, 5.682633, -3.582633]),
+        }
+    )
+    coef = coef.withColumn(
+        "_phi",
+        (F.col("big_m") - 2 * F.col("_mn") * F.col("_mn") - 2 * F.col("_mn1") * F.col("_mn1"))
+        / (1 - 2 * F.col("_a_n") * F.col("_a_n") - 2 * F.col("_a_n1") * F.col("_a_n1")),
+    )
     # Centre the middle sum on the mean: the middle scores sum to ~0, so this
     # only removes rounding noise when values are large.
     s_mid = F.col("s_mid") - F.col("m_mid") * F.col("_mean")
-    numerator = a_n * (F.col("xn") - F.col("x1")) + a_n1 * (F.col("xn1") - F.col("x2")) + s_mid / F.sqrt(phi)
-    w_stats = sums.select(*gkeys, numerator.alias("_num"))
+    numerator = (
+        F.col("_a_n") * (F.col("xn") - F.col("x1"))
+        + F.col("_a_n1") * (F.col("xn1") - F.col("x2"))
+        + s_mid / F.sqrt(F.col("_phi"))
+    )
+    w_stats = coef.select(*gkeys, numerator.alias("_num"))
     ss = (F.col("n") - 1).cast("double") * F.col("variance")
-    w = F.least(F.col("_num") * F.col("_num") / ss, F.lit(1.0))
-    joined = stats.join(w_stats, gkeys, "left").withColumn("_w", w)
-
-    ln1w = F.log(F.lit(1.0) - F.col("_w"))
+    joined = stats.join(w_stats, gkeys, "left").withColumn(
+        "_w", F.least(F.col("_num") * F.col("_num") / ss, F.lit(1.0))
+    )
+    joined = joined.withColumns({"_nd": F.col("n").cast("double"), "_ln1w": F.log(F.lit(1.0) - F.col("_w"))})
+    nd = F.col("_nd")
+    ln1w = F.col("_ln1w")
     gamma = F.lit(-2.273) + F.lit(0.459) * nd
     small_mu = poly(nd, [0.5440, -0.39978, 0.025054, -0.0006714])
     small_sigma = F.exp(poly(nd, [1.3822, -0.77857, 0.062767, -0.0020322]))
@@ -168,11 +191,12 @@ def shapiro_wilk(obs: DataFrame, stats: DataFrame, keys: Sequence[str] = KEY) ->
     large_sigma = F.exp(poly(lnn, [-0.4803, -0.082676, 0.0030302]))
     small_z = (-F.log(gamma - ln1w) - small_mu) / small_sigma
     large_z = (ln1w - large_mu) / large_sigma
+    z = F.when(F.col("_w") >= 1.0, F.lit(None).cast("double")).when(nd <= 11, small_z).otherwise(large_z)
+    joined = joined.withColumn("_z", z)
     p = (
         F.when(F.col("_w") >= 1.0, F.lit(1.0))
         .when((nd <= 11) & (ln1w >= gamma), F.lit(0.0))
-        .when(nd <= 11, normal_upper_p(small_z))
-        .otherwise(normal_upper_p(large_z))
+        .otherwise(normal_upper_p(F.col("_z")))
     )
     tested = F.col("_num").isNotNull()
     note = (
@@ -180,15 +204,18 @@ def shapiro_wilk(obs: DataFrame, stats: DataFrame, keys: Sequence[str] = KEY) ->
         .when(F.col("max") <= F.col("min"), F.lit("all values are equal; normality cannot be tested"))
         .when(F.col("n") > 5000, F.lit("p-value approximation calibrated up to 5000 values"))
     )
-    p_value = F.when(tested, p)
-    return joined.select(
+    result = joined.select(
         *gkeys,
         "n",
         F.when(tested, F.col("_w")).alias("statistic"),
-        p_value.alias("p_value"),
-        F.coalesce(p_value > NORMALITY_ALPHA, F.lit(False)).alias("is_normal"),
+        F.when(tested, p).alias("p_value"),
         note.alias("note"),
     )
+    return result.select(
+        *gkeys, "n", "statistic", "p_value",
+        F.coalesce(F.col("p_value") > NORMALITY_ALPHA, F.lit(False)).alias("is_normal"),
+        "note",
+    )
 
 
 def all_normal(normality: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
