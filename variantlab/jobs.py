@@ -16,8 +16,12 @@ from variantlab.operators import metrics as met
 from variantlab.operators import profile as prof
 from variantlab.operators.analysis import ExperimentTests
 from variantlab.operators.quality import validate_feed as _validate_feed
+from variantlab.operators.upload_checks import UploadChecks
+from variantlab.plans import upload_analysis as ua
 from variantlab.plans.feed_analysis import FeedAnalysis
-from variantlab.sources.tables import read_feed, read_register
+from variantlab.plans.upload_analysis import UploadAnalysis
+from variantlab.sources import uploads as up
+from variantlab.sources.tables import read_feed, read_register, read_uploads
 from variantlab.sources.workspace import Workspace
 
 
@@ -187,3 +191,119 @@ def analyze_experiments(spark: SparkSession, tables_dir: str) -> DataFrame:
     the decision table read back from it.
     """
     return analyze_experiments_plan(spark, tables_dir)
+
+
+# ------------------------------------------------------------------ uploads
+
+
+def _checks(spark: SparkSession, tables_dir: str, job: str) -> UploadChecks:
+    return UploadChecks(read_uploads(spark, tables_dir), Workspace.fresh(spark, job))
+
+
+def _uploads(spark: SparkSession, tables_dir: str, job: str) -> UploadAnalysis:
+    return UploadAnalysis(
+        read_uploads(spark, tables_dir), read_register(spark, tables_dir), workspace=Workspace.fresh(spark, job)
+    )
+
+
+def csv_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Header and string fields of every data row of every CSV upload."""
+    return up.csv_ingest(read_uploads(spark, tables_dir))
+
+
+def dataset_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sorted catalog of uploaded .csv files."""
+    return up.dataset_catalog(read_uploads(spark, tables_dir))
+
+
+def experiment_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Display name, partner and slug of every registered upload."""
+    return ua.experiment_metadata(read_register(spark, tables_dir))
+
+
+def normalize_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Folded and canonical header names of every CSV upload."""
+    return _checks(spark, tables_dir, "normalize_columns").normalized
+
+
+def parse_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Date text and parsed date of every data row."""
+    return _uploads(spark, tables_dir, "parse_dates").parsed_dates()
+
+
+def parse_money(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Money text and parsed amount of every data row and money column."""
+    return _uploads(spark, tables_dir, "parse_money").parsed_money()
+
+
+def check_required_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Required columns each CSV upload's header lacks."""
+    return _checks(spark, tables_dir, "check_required_columns").required
+
+
+def check_nulls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Required columns holding missing values, per checked upload."""
+    return _checks(spark, tables_dir, "check_nulls").check_nulls()
+
+
+def check_min_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct variants per checked upload (at least two needed)."""
+    return _checks(spark, tables_dir, "check_min_groups").check_min_groups()
+
+
+def check_single_partner(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Partners found per checked upload (exactly one needed)."""
+    return _checks(spark, tables_dir, "check_single_partner").check_single_partner()
+
+
+def check_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeated data rows per checked upload (a warning)."""
+    return _checks(spark, tables_dir, "check_duplicates").check_duplicates()
+
+
+def check_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unreadable dates per checked upload."""
+    return _checks(spark, tables_dir, "check_dates").check_dates()
+
+
+def check_money_format(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Badly written amounts per checked upload and money column."""
+    return _checks(spark, tables_dir, "check_money_format").check_money_format()
+
+
+def check_buyers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Negative and non-numeric buyer counts per checked upload."""
+    return _checks(spark, tables_dir, "check_buyers").check_buyers()
+
+
+def validation_verdict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One verdict per CSV upload."""
+    return _checks(spark, tables_dir, "validation_verdict").verdicts()
+
+
+def upload_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per failed check of every CSV upload."""
+    return _checks(spark, tables_dir, "upload_issues").issues()
+
+
+def check_not_empty(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registered experiments without data rows (uploaded file or feed)."""
+    register = read_register(spark, tables_dir)
+    checks = UploadChecks(read_uploads(spark, tables_dir))
+    file_rows = checks.row_counts.withColumnRenamed("path", "source_path")
+    feed_rows = read_feed(spark, tables_dir).groupBy("experiment_id").agg(F.count(F.lit(1)).alias("feed_rows"))
+    joined = register.join(file_rows, "source_path", "left").join(feed_rows, "experiment_id", "left")
+    n = F.when(F.col("source_path").isNotNull(), F.coalesce(F.col("n_rows"), F.lit(0))).otherwise(
+        F.coalesce(F.col("feed_rows"), F.lit(0))
+    ).cast("bigint")
+    return joined.select("experiment_id", n.alias("n_rows"), (n == 0).alias("is_empty"))
+
+
+def prepare_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed daily rows with derived columns of every valid CSV upload."""
+    return _uploads(spark, tables_dir, "prepare_uploads").prepared
+
+
+def analyze_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status and recommendation per registered upload."""
+    return _uploads(spark, tables_dir, "analyze_uploads").results

@@ -13,11 +13,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from variantlab.operators import decision as dec
-from variantlab.operators import inference as inf
 from variantlab.operators.analysis import ExperimentTests
-from variantlab.operators.metrics import variant_per_buyer, variant_rates, variant_summary
 from variantlab.operators.quality import validate_feed
+from variantlab.plans.decide import Decider
 from variantlab.sources.workspace import Workspace
 
 KEY = ("experiment_id",)
@@ -52,40 +50,28 @@ class FeedAnalysis:
         return self.feed.join(self.verdicts.where(F.col("is_valid")).select(*KEY), list(KEY), "left_semi")
 
     @cached_property
-    def observations(self) -> DataFrame:
-        """Narrow (experiment, variant, value) rows of valid experiments, written
-        once because normality, rank tests and moments all read them."""
-        return self._keep(inf.samples(self.valid_feed), "observations")
+    def decider(self) -> Decider:
+        return Decider(self.valid_feed, KEY, self.alpha, self.confidence, workspace=self.workspace)
 
-    @cached_property
+    @property
     def summary(self) -> DataFrame:
-        return self._keep(variant_summary(self.valid_feed), "variant_summary")
+        return self.decider.summary
 
-    @cached_property
+    @property
     def per_buyer(self) -> DataFrame:
-        return variant_per_buyer(self.summary)
+        return self.decider.per_buyer
 
-    @cached_property
+    @property
     def rates(self) -> DataFrame:
-        return variant_rates(self.summary)
+        return self.decider.rates
 
-    @cached_property
+    @property
     def tests(self) -> ExperimentTests:
-        return ExperimentTests(self.observations, KEY, self.alpha, self.confidence, workspace=self.workspace)
-
-    @cached_property
-    def ranking(self) -> DataFrame:
-        return self._keep(dec.rank_variants(self.summary, self.tests.stats), "ranking")
-
-    @cached_property
-    def evidence(self) -> DataFrame:
-        two = dec.two_group_evidence(self.tests.two_group, self.ranking)
-        multi = dec.multi_group_evidence(self.tests.multi_group, self.tests.posthoc, self.ranking)
-        return self._keep(two.unionByName(multi), "evidence")
+        return self.decider.tests
 
-    @cached_property
+    @property
     def recommendations(self) -> DataFrame:
-        return self._keep(dec.recommend(self.evidence), "recommendations")
+        return self.decider.recommendations
 
     @cached_property
     def identity(self) -> DataFrame:
@@ -109,12 +95,8 @@ class FeedAnalysis:
 
     @cached_property
     def decisions(self) -> DataFrame:
-        main = self.tests.hypothesis.select(
-            *KEY, F.col("n_groups").alias("n_variants"), "method", "p_value", "significant"
-        )
-        rec = self.recommendations.select(*KEY, "recommendation", "winning_variant", "confidence")
         valid = F.col("is_valid")
-        out = self.identity.join(main, list(KEY), "left").join(rec, list(KEY), "left")
+        out = self.identity.join(self.decider.outcome, list(KEY), "left")
         return self._keep(
             out.select(
                 "experiment_id", "experiment_name", "partner", "is_valid",
