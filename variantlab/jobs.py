@@ -19,9 +19,11 @@ from variantlab.operators.quality import validate_feed as _validate_feed
 from variantlab.operators.upload_checks import UploadChecks
 from variantlab.plans import upload_analysis as ua
 from variantlab.plans.feed_analysis import FeedAnalysis
+from variantlab.plans.feed_pipeline import FeedReports, FeedRun, default_run_time, run_feed_pipeline
 from variantlab.plans.upload_analysis import UploadAnalysis
 from variantlab.sources import uploads as up
 from variantlab.sources.tables import read_feed, read_register, read_uploads
+from variantlab.session import shared_dir
 from variantlab.sources.workspace import Workspace
 
 
@@ -175,22 +177,69 @@ def recommend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dec.recommend(evidence)
 
 
-def analyze_experiments_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The decision table with stage tables written to a fresh run folder."""
-    analysis = FeedAnalysis(
-        read_feed(spark, tables_dir), read_register(spark, tables_dir), workspace=Workspace.fresh(spark, "analysis")
+def _feed_reports(spark: SparkSession, tables_dir: str, job: str) -> FeedReports:
+    feed = read_feed(spark, tables_dir)
+    analysis = FeedAnalysis(feed, read_register(spark, tables_dir), workspace=Workspace.fresh(spark, job))
+    return FeedReports(analysis, default_run_time(feed))
+
+
+def _feed_run(spark: SparkSession, tables_dir: str) -> FeedRun:
+    """Run the full feed pipeline into the shared folder's feed area."""
+    return run_feed_pipeline(
+        spark, read_feed(spark, tables_dir), read_register(spark, tables_dir), f"{shared_dir(spark)}/variantlab/feed"
     )
-    return analysis.decisions
 
 
 def analyze_experiments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flagship: validate, measure, test and decide for every feed experiment.
 
-    Writes the stage tables (issues, metrics, normality, tests, pairs,
-    decisions) into a fresh run folder under the shared folder and returns
-    the decision table read back from it.
+    Runs the full pipeline: writes the issues, metrics, normality, test,
+    pair and decision tables, one Markdown report per experiment and one log
+    row per analysed experiment, and returns the decision table read back.
     """
-    return analyze_experiments_plan(spark, tables_dir)
+    return _feed_run(spark, tables_dir).analysis.decisions
+
+
+def experiment_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report header per analysed experiment."""
+    return _feed_reports(spark, tables_dir, "experiment_summary").summary_header
+
+
+def metrics_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fourteen business metrics per analysed experiment and variant, with display text."""
+    return _feed_reports(spark, tables_dir, "metrics_table").metrics
+
+
+def findings_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Normality, main test and post-hoc pairs per analysed experiment."""
+    return _feed_reports(spark, tables_dir, "findings_table").findings
+
+
+def narrative(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Template narrative per analysed experiment."""
+    return _feed_reports(spark, tables_dir, "narrative").narrative
+
+
+def chart_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Data behind the four report charts."""
+    return _feed_reports(spark, tables_dir, "chart_series").charts
+
+
+def experiment_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Appends this run's log rows to the shared log and returns them read back."""
+    run = _feed_run(spark, tables_dir)
+    return spark.read.parquet(f"{run.log_root}/run_id={run.run_id}")
+
+
+def report_markdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes one Markdown report per experiment under its slug; returns them."""
+    return _feed_run(spark, tables_dir).reports.markdown
+
+
+def result_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One nested JSON result per analysed experiment."""
+    run = _feed_run(spark, tables_dir)
+    return run.reports.json(run.reports_root)
 
 
 # ------------------------------------------------------------------ uploads
