@@ -23,7 +23,8 @@ from variantlab.plans.feed_pipeline import FeedReports, FeedRun, default_run_tim
 from variantlab.plans.upload_analysis import UploadAnalysis
 from variantlab.sources import uploads as up
 from variantlab.sources.tables import read_feed, read_register, read_uploads
-from variantlab.session import shared_dir
+from variantlab.plans.incremental import IncrementalSummary, load_windows
+from variantlab.session import new_run_dir, shared_dir
 from variantlab.sources.workspace import Workspace
 
 
@@ -356,3 +357,22 @@ def prepare_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
 def analyze_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Status and recommendation per registered upload."""
     return _uploads(spark, tables_dir, "analyze_uploads").results
+
+
+# ------------------------------------------------------------------ incremental
+
+
+def incremental_variant_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the feed into a stored summary load window by load window.
+
+    The feed's delivery period is cut into four windows, merged out of
+    order; one window is then merged again to show it is skipped.  The stored
+    summary then equals the variant summary of the whole feed.
+    """
+    feed = read_feed(spark, tables_dir)
+    store = IncrementalSummary(spark, new_run_dir(spark, "incremental_variant_summary"))
+    windows = load_windows(feed, 4)
+    order = windows[1::2] + windows[0::2]
+    for start, end in order + order[:1]:
+        store.merge(feed, start, end)
+    return store.summary()
