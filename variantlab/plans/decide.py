@@ -34,7 +34,8 @@ class Decider:
         self.keys = list(keys)
         self.alpha = alpha
         self.confidence = confidence
-        self.workspace = workspace
+        # Stages are always written: the plans reuse their tables many times.
+        self.workspace = workspace or Workspace.fresh(rows.sparkSession, "analysis")
 
     def _keep(self, df: DataFrame, name: str) -> DataFrame:
         return self.workspace.materialize(df, name) if self.workspace is not None else df
