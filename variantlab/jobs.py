@@ -15,6 +15,7 @@ from variantlab.operators import inference as inf
 from variantlab.operators import metrics as met
 from variantlab.operators import profile as prof
 from variantlab.operators.analysis import ExperimentTests
+from variantlab.operators.quality import feed_issues as _feed_issues
 from variantlab.operators.quality import validate_feed as _validate_feed
 from variantlab.operators.upload_checks import UploadChecks
 from variantlab.plans import upload_analysis as ua
@@ -77,6 +78,11 @@ def validate_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def feed_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per failed check or warning of every feed experiment."""
+    return _feed_issues(_validate_feed(read_feed(spark, tables_dir)))
+
+
 # ------------------------------------------------------------------ statistics
 
 
