@@ -13,6 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from variantlab.functions.text import strip_space
 from variantlab.operators.analysis import ExperimentTests
 from variantlab.operators.quality import validate_feed
 from variantlab.plans.decide import Decider
@@ -85,7 +86,7 @@ class FeedAnalysis:
                 F.col("single_partner").alias("partner"), "is_valid",
             )
         reg = self.register.select(
-            *KEY, F.trim(F.col("experiment_name")).alias("_name"), F.col("partner").alias("_partner")
+            *KEY, strip_space(F.col("experiment_name")).alias("_name"), F.col("partner").alias("_partner")
         )
         return ids.join(reg, list(KEY), "left").select(
             *KEY,
