@@ -53,6 +53,10 @@ def test_known_vectors(vectors):
     assert mw[(2, "x", "y")]["p_value"] == pytest.approx(0.111111, abs=1e-6)
     assert mw[(2, "x", "y")]["exact"] is True
     assert _by_pair(vectors.effect)[(1, "A", "B")]["d"] == pytest.approx(-1.2)
+    # diff -3, se sqrt(2.5), t quantile 0.975 at 8 degrees of freedom 2.306004
+    ci = _by_pair(vectors.interval)[(1, "A", "B")]
+    half = 2.306004135 * math.sqrt(2.5)
+    assert (ci["mean_difference"], ci["lower"], ci["upper"]) == (-3.0, round(-3 - half, 2), round(-3 + half, 2))
     anova = _by_exp(vectors.anova_all)[1]
     assert anova["statistic"] == pytest.approx(4.333333, abs=1e-6)
     assert anova["p_value"] == pytest.approx(0.038323, abs=1e-6)

@@ -66,11 +66,11 @@ def normal_upper_p(z: Column) -> Column:
     return erfc(z / F.lit(math.sqrt(2.0))) / 2.0
 
 
-def t_quantile(p: Column, df: Column, steps: int = 64) -> Column:
+def t_quantile(p: Column, df: Column, steps: int = 56) -> Column:
     """Student t quantile for p > 0.5 by bisection on x = df / (df + q^2).
 
     The two-sided tail 2(1 - p) equals I_x(df/2, 1/2), which increases with
-    x; bisection over [0, 1] converges to double precision in 64 steps.
+    x; 56 bisection steps over [0, 1] leave an error below 1e-16 in x.
     """
     target = F.lit(2.0) * (F.lit(1.0) - p)
     half_df = df / 2.0

@@ -249,7 +249,15 @@ def mean_diff_ci(pairs: DataFrame, keys: Sequence[str] = KEY, confidence: float
     dof = (F.col("n_a") + F.col("n_b") - 2).cast("double")
     defined = (F.col("n_a") >= 2) & (F.col("n_b") >= 2)
     base = pairs.select(*keys, *PAIR_KEY, diff.alias("_diff"), se.alias("_se"), defined.alias("_ok"), dof.alias("_dof"))
-    base = base.withColumn("_q", F.when(F.col("_ok"), t_quantile(F.lit((1.0 + confidence) / 2.0), F.col("_dof"))))
+    # The quantile depends only on the degrees of freedom: solve it once per
+    # distinct value (a table bounded by the largest pair size), not per pair.
+    quantiles = (
+        base.where(F.col("_ok"))
+        .select("_dof")
+        .distinct()
+        .withColumn("_q", t_quantile(F.lit((1.0 + confidence) / 2.0), F.col("_dof")))
+    )
+    base = base.join(quantiles, "_dof", "left").withColumn("_q", F.when(F.col("_ok"), F.col("_q")))
     return base.select(
         *keys, *PAIR_KEY,
         round_half_even(F.col("_diff"), 2).alias("mean_difference"),
