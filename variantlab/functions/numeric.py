@@ -27,11 +27,6 @@ def round_half_even(col: Column, digits: int) -> Column:
     return F.rint(col * F.lit(scale)) / F.lit(scale) + F.lit(0.0)
 
 
-def nan_to_null(col: Column) -> Column:
-    """Spark orders NaN above every number; make it NULL before thresholds."""
-    return F.when(F.isnan(col), F.lit(None).cast("double")).otherwise(col)
-
-
 def poly(x: Column, coefficients: list[float]) -> Column:
     """Polynomial with ascending-power coefficients, in Horner form."""
     acc = F.lit(coefficients[-1])

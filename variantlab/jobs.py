@@ -34,10 +34,6 @@ def _tests(spark: SparkSession, tables_dir: str, job: str) -> ExperimentTests:
     return ExperimentTests(inf.samples(read_feed(spark, tables_dir)), workspace=Workspace.fresh(spark, job))
 
 
-def _drop(df: DataFrame, *cols: str) -> DataFrame:
-    return df.drop(*cols)
-
-
 # ------------------------------------------------------------------ feed metrics
 
 

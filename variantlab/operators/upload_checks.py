@@ -50,9 +50,12 @@ def _text(col: str) -> str:
 def normalize_columns(heads: DataFrame) -> DataFrame:
     """One row per header field: folded name, canonical name, collision flag."""
     aliases = F.create_map(*[F.lit(x) for kv in HEADER_ALIASES.items() for x in kv])
-    fields = heads.select("path", F.posexplode("header").alias("_p", "raw_name")).withColumn(
-        "folded", fold_header(F.col("raw_name"))
-    )
+    fields = heads.select("path", F.posexplode("header").alias("_p", "raw_name"))
+    # Header spellings repeat across files: fold each distinct spelling once
+    # (a small table whatever the number of files) and join the result back.
+    spellings = fields.select(F.col("raw_name").alias("_spelling")).distinct()
+    folded = spellings.withColumn("folded", fold_header(F.col("_spelling")))
+    fields = fields.join(folded, F.col("raw_name").eqNullSafe(F.col("_spelling"))).drop("_spelling")
     named = fields.select(
         "path",
         (F.col("_p") + 1).cast("int").alias("position"),

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from variantlab.operators import reports as rep
 from variantlab.operators.quality import feed_issues
 from variantlab.plans.feed_analysis import FeedAnalysis
-from variantlab.sources.workspace import Workspace
+from variantlab.sources.workspace import Workspace, committed
 
 
 def default_run_time(feed: DataFrame) -> str:
@@ -115,9 +115,7 @@ class FeedRun:
 
 
 def _write_once(spark: SparkSession, df: DataFrame, path: str, fmt: str, partition_by: list[str] | None = None) -> None:
-    ws = Workspace(spark, path)
-    fs, marker = ws._fs(f"{path}/_SUCCESS")
-    if fs.exists(marker):
+    if committed(spark, path):
         return
     writer = df.write.mode("errorifexists")
     if partition_by:

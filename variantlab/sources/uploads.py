@@ -27,14 +27,27 @@ def suffix_is_csv(path: Column) -> Column:
 
 def split_fields(line: Column) -> Column:
     """Split a CSV line at commas outside double quotes; outer quotes are
-    removed and a doubled quote inside quotes stands for one quote."""
-    raw = F.split(line, _FIELD_SPLIT, -1)
+    removed and a doubled quote inside quotes stands for one quote.
+
+    Lines without any double quote (nearly all) take a plain split; only
+    quoted lines pay for the quote-aware pattern."""
+    quoted_split = F.split(line, _FIELD_SPLIT, -1)
 
     def unquote(f: Column) -> Column:
         quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
         return F.when(quoted, F.replace(F.substring(f, 2, F.length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f)
 
-    return F.transform(raw, lambda f: unquote(f))
+    return F.when(line.contains('"'), F.transform(quoted_split, unquote)).otherwise(F.split(line, ",", -1))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster before CPU-heavy parsing when the scan
+    gives fewer partitions than there are cores (one small file is one task).
+    Large inputs already have more splits than cores and are left as they are."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, "path", "line_no")
 
 
 def null_tokens(fields: Column) -> Column:
@@ -45,7 +58,7 @@ def null_tokens(fields: Column) -> Column:
 
 def csv_lines(upload_lines: DataFrame) -> DataFrame:
     """Lines of files whose suffix is .csv (any case)."""
-    return upload_lines.where(suffix_is_csv(F.col("path")))
+    return spread(upload_lines.where(suffix_is_csv(F.col("path"))))
 
 
 def headers(lines: DataFrame) -> DataFrame:

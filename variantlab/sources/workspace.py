@@ -17,6 +17,18 @@ from pyspark.sql import DataFrame, SparkSession
 from variantlab.session import new_run_dir
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists in its (possibly remote) file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def committed(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark write into ``path`` finished (its _SUCCESS marker exists)."""
+    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+
+
 class Workspace:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from variantlab.operators.metrics import SUMMARY_MEASURES, net_revenue
 from variantlab.plans.feed_analysis import FeedAnalysis
-from variantlab.sources.workspace import Workspace
+from variantlab.sources.workspace import Workspace, committed
 
 FEED_SCHEMA = (
     "experiment_id bigint, date date, user_group string, partner string, buyers bigint, "
@@ -24,14 +24,8 @@ FEED_SCHEMA = (
 SUMMARY_KEY = ["experiment_id", "user_group"]
 
 
-def _committed(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
-
-
 def _write_batch_once(df: DataFrame, path: str) -> None:
-    if not _committed(df.sparkSession, path):
+    if not committed(df.sparkSession, path):
         df.write.mode("errorifexists").parquet(path)
 
 
@@ -101,7 +95,7 @@ def start_decisions(
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         decided = f"{out_root}/decisions/batch_id={batch_id}"
-        if _committed(session, decided):
+        if committed(session, decided):
             return
         _write_batch_once(batch, f"{out_root}/feed/batch_id={batch_id}")
         stored = session.read.schema(FEED_SCHEMA + ", batch_id bigint").parquet(f"{out_root}/feed").drop("batch_id")
