@@ -15,6 +15,7 @@ def _evidence(spark, rows):
 
 
 def test_four_recommendations(spark):
+    # Made-up evidence rows for the test.
     ev = _evidence(spark, [
         (1, "A", True, 0.01, 0.8, "large", True),
         (2, "A", True, 0.01, 0.05, "negligible", False),

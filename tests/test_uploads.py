@@ -152,6 +152,7 @@ def test_check_tables(planted):
 
 
 def test_prepared_rows_and_statuses(spark):
+    # Made-up registrations for the test.
     register = spark.createDataFrame(
         [(1, "in/good.csv", None, None), (2, "in/dates.csv", "Named", "P"), (3, "in/sheet.xlsx", None, None),
          (4, "in/absent.csv", None, None), (5, "in/clash.csv", None, None)],
@@ -174,6 +175,7 @@ def test_prepared_rows_and_statuses(spark):
 
 
 def test_experiment_metadata(spark):
+    # Made-up registrations for the test.
     reg = spark.createDataFrame(
         [(1, "inbox/x/dataset_0000042_parceiroBari.csv", None, None),
          (2, "inbox/x/teste_cashback_0000014_peju.csv", None, None),

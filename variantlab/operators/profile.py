@@ -14,7 +14,9 @@ EXACT_BELOW = 1000
 
 def column_profile(df: DataFrame) -> DataFrame:
     """Exact profile, one aggregation: Spark expands the distinct counts so
-    each column's values are de-duplicated in parallel."""
+    each column's values are de-duplicated in parallel.  On very large tables
+    this shuffles every column's distinct values; :func:`approx_column_profile`
+    answers in one pass with constant memory per column."""
     aggs = []
     for c in df.columns:
         aggs += [F.count(F.col(c)).alias(f"nn_{c}"), F.count_distinct(F.col(c)).alias(f"nd_{c}")]

@@ -207,8 +207,12 @@ def narrative(hypothesis: DataFrame, recommendations: DataFrame, summary: DataFr
     )
 
 
-def log_rows(experiment_summary_df: DataFrame, recommendations: DataFrame, narrative_df: DataFrame) -> DataFrame:
-    """The ten text fields of the experiment log, one row per analysed experiment."""
+def log_rows(
+    experiment_summary_df: DataFrame, recommendations: DataFrame, narrative_df: DataFrame, run_time: str
+) -> DataFrame:
+    """The ten text fields of the experiment log, one row per analysed experiment.
+
+    ``run_time`` is the UTC instant as text (YYYY-MM-DDTHH:MM:SSZ)."""
     labels = F.create_map(*[F.lit(x) for kv in DECISION_LABELS.items() for x in kv])
     joined = experiment_summary_df.join(
         recommendations.select(KEY, "recommendation", "winning_variant"), KEY
@@ -227,7 +231,7 @@ def log_rows(experiment_summary_df: DataFrame, recommendations: DataFrame, narra
         F.when(F.col("statistical_significance"), F.lit("Yes")).otherwise(F.lit("No")).alias("statistical_significance"),
         F.element_at(labels, F.col("recommendation")).alias("decision"),
         F.col("text").alias("description"),
-        F.date_format(F.col("generated_at"), "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("timestamp"),
+        F.lit(run_time).alias("timestamp"),
     )
 
 
@@ -242,6 +246,7 @@ def report_markdown(
     recommendations: DataFrame,
     charts: DataFrame,
     narrative_df: DataFrame,
+    run_time: str,
 ) -> DataFrame:
     """One Markdown document per experiment, assembled from ordered lines.
 
@@ -258,7 +263,7 @@ def report_markdown(
         F.concat(F.lit("- Variants: "), F.col("n_variants").cast("string")),
         F.concat(F.lit("- Statistically significant: "),
                  F.when(F.col("statistical_significance"), F.lit("yes")).otherwise(F.lit("no"))),
-        F.concat(F.lit("- Generated at: "), F.date_format("generated_at", "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        F.lit(f"- Generated at: {run_time}"),
         F.lit(""),
         F.lit("## Recommendation"),
         F.concat(F.lit("**"), F.col("recommendation"), F.lit("** (winner: "), F.col("winning_variant"),

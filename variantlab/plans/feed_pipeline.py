@@ -31,10 +31,9 @@ from variantlab.sources.workspace import Workspace, committed
 def default_run_time(feed: DataFrame) -> str:
     """The latest delivery time of the feed: reports are 'as of' that instant,
     so re-running on the same data gives the same rows."""
-    latest = feed.agg(F.max("loaded_at").alias("t")).first()["t"]
-    if latest is None:
-        return "1970-01-01T00:00:00Z"
-    return latest.strftime("%Y-%m-%dT%H:%M:%SZ")
+    utc = F.to_utc_timestamp(F.max("loaded_at"), F.current_timezone())
+    latest = feed.agg(F.date_format(utc, "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("t")).first()["t"]
+    return latest or "1970-01-01T00:00:00Z"
 
 
 class FeedReports:
@@ -77,13 +76,16 @@ class FeedReports:
 
     @cached_property
     def log(self) -> DataFrame:
-        return self._keep(rep.log_rows(self.summary_header, self.a.recommendations, self.narrative), "log_rows")
+        return self._keep(
+            rep.log_rows(self.summary_header, self.a.recommendations, self.narrative, self.run_time), "log_rows"
+        )
 
     @cached_property
     def markdown(self) -> DataFrame:
         return self._keep(
             rep.report_markdown(
-                self.summary_header, self.metrics, self.findings, self.a.recommendations, self.charts, self.narrative
+                self.summary_header, self.metrics, self.findings, self.a.recommendations, self.charts, self.narrative,
+                self.run_time,
             ),
             "report_markdown",
         )

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import re
 import uuid
-from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,12 +20,6 @@ from variantlab.operators.mergeable import merge_states, partial_state, summary_
 _VERSION = re.compile(r"/v=(\d+)__(\d+)__(\d+)/attempt-[0-9a-f]+$")
 
 
-def _micros(ts: datetime) -> int:
-    if ts.tzinfo is None:
-        ts = ts.replace(tzinfo=timezone.utc)
-    return int(ts.timestamp() * 1_000_000)
-
-
 class IncrementalSummary:
     def __init__(self, spark: SparkSession, state_root: str) -> None:
         self.spark = spark
@@ -55,9 +48,10 @@ class IncrementalSummary:
         path = sorted(p for v, _, _, p in versions if v == latest)[0]
         return self.spark.read.parquet(path)
 
-    def merge(self, feed: DataFrame, start: datetime, end: datetime) -> bool:
-        """Merge the rows with start <= loaded_at < end; False if already merged."""
-        window = (_micros(start), _micros(end))
+    def merge(self, feed: DataFrame, start: int, end: int) -> bool:
+        """Merge the rows with start <= loaded_at < end, bounds in microseconds
+        since the epoch (UTC); False if the window was already merged."""
+        window = (int(start), int(end))
         if window in self.merged_windows():
             return False
         versions = self._committed_versions()
@@ -78,12 +72,13 @@ class IncrementalSummary:
         return summary_from_state(state)
 
 
-def load_windows(feed: DataFrame, n_windows: int) -> list[tuple[datetime, datetime]]:
+def load_windows(feed: DataFrame, n_windows: int) -> list[tuple[int, int]]:
     """Split the feed's loaded_at range into ``n_windows`` equal time windows
-    covering every row once (only the two bounds reach the Spark driver)."""
-    bounds = feed.agg(F.min("loaded_at").alias("lo"), F.max("loaded_at").alias("hi")).first()
-    lo, hi = _micros(bounds["lo"]), _micros(bounds["hi"]) + 1
+    (microseconds since the epoch) covering every row once; only the two
+    bounds reach the Spark driver."""
+    micros = F.unix_micros(F.col("loaded_at"))
+    bounds = feed.agg(F.min(micros).alias("lo"), F.max(micros).alias("hi")).first()
+    lo, hi = bounds["lo"], bounds["hi"] + 1
     step = max(1, -(-(hi - lo) // n_windows))
     edges = [lo + i * step for i in range(n_windows)] + [hi]
-    as_dt = [datetime.fromtimestamp(e / 1_000_000, tz=timezone.utc) for e in edges]
-    return [(as_dt[i], as_dt[i + 1]) for i in range(n_windows) if edges[i] < edges[i + 1]]
+    return [(edges[i], edges[i + 1]) for i in range(n_windows) if edges[i] < edges[i + 1]]
