@@ -108,7 +108,9 @@ class ExperimentTests:
 
     @cached_property
     def anova_all(self) -> DataFrame:
-        return self._keep(inf.anova(self.stats, self.keys, self.alpha), "anova")
+        # Computed from the written per-variant statistics: a short plan, so
+        # it is not written again.
+        return inf.anova(self.stats, self.keys, self.alpha)
 
     @cached_property
     def kruskal_all(self) -> DataFrame:
@@ -121,7 +123,7 @@ class ExperimentTests:
             F.count(F.lit(1)).cast("int").alias("n_groups"),
             F.sort_array(F.collect_list("user_group")).alias("group_names"),
         )
-        return self._keep(per_exp.join(self.normal_flags, self.keys), "groups")
+        return per_exp.join(self.normal_flags, self.keys)
 
     # ---------------------------------------------------------- two variants
 

@@ -64,13 +64,13 @@ class Decider:
 
     @cached_property
     def ranking(self) -> DataFrame:
-        return self._keep(dec.rank_variants(self.summary, self.tests.stats, self.keys), "ranking")
+        return dec.rank_variants(self.summary, self.tests.stats, self.keys)
 
     @cached_property
     def evidence(self) -> DataFrame:
         two = dec.two_group_evidence(self.tests.two_group, self.ranking, self.keys)
         multi = dec.multi_group_evidence(self.tests.multi_group, self.tests.posthoc, self.ranking, self.keys)
-        return self._keep(two.unionByName(multi), "evidence")
+        return two.unionByName(multi)
 
     @cached_property
     def recommendations(self) -> DataFrame:
