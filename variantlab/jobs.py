@@ -378,3 +378,14 @@ def incremental_variant_summary(spark: SparkSession, tables_dir: str) -> DataFra
     for start, end in order + order[:1]:
         store.merge(feed, start, end)
     return store.summary()
+
+
+def upload_variant_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-variant totals, means, deviations and day count of every valid
+    uploaded file, keyed by path (the file's experiment)."""
+    return _uploads(spark, tables_dir, "upload_variant_summary").decider.summary
+
+
+def upload_hypothesis_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main statistical result of every valid uploaded file, keyed by path."""
+    return _uploads(spark, tables_dir, "upload_hypothesis_tests").decider.tests.hypothesis
