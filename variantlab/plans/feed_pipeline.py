@@ -152,7 +152,10 @@ def run_feed_pipeline(
     analysis.tests.posthoc
     analysis.decisions
     md = reports.markdown
-    _write_once(spark, md.select("slug", "markdown"), f"{run.reports_root}/run_id={run_id}", "text", ["slug"])
+    # One file per slug: hash the slugs over a fixed number of writer tasks
+    # so that the many small files are created in parallel.
+    docs = md.select("slug", "markdown").repartition(spark.sparkContext.defaultParallelism, "slug")
+    _write_once(spark, docs, f"{run.reports_root}/run_id={run_id}", "text", ["slug"])
     _write_once(spark, reports.log, f"{run.log_root}/run_id={run_id}", "parquet")
     return run
 
