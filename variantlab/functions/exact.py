@@ -16,35 +16,40 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType
 
 
-def u_frequencies(m: int, n: int) -> list[int]:
-    """Number of arrangements giving U = 0..m*n for sample sizes m and n.
+def u_frequencies(m: int, n: int, max_degree: int | None = None) -> list[int]:
+    """Number of arrangements giving U = 0..max_degree for sample sizes m, n.
 
     These are the coefficients of the Gaussian binomial
     prod_{i=1..m} (1 - q^(n+i)) / (1 - q^i), computed with exact integers:
     multiplying by (1 - q^s) subtracts a shifted copy, dividing by
-    (1 - q^i) is a running sum along each residue class mod i.
+    (1 - q^i) is a running sum along each residue class mod i.  Power series
+    truncated at ``max_degree`` (default m*n, the full distribution) give
+    the same low coefficients, so only the tail needed is computed.
     """
     if m > n:
         m, n = n, m
-    size = m * n + 1
+    top = m * n if max_degree is None else min(m * n, max_degree)
+    size = top + 1
     f = [0] * size
     f[0] = 1
     for i in range(1, m + 1):
         s = n + i
         if s < size:
             f[s:] = [a - b for a, b in zip(f[s:], f[: size - s])]
-        for r in range(i):
+        for r in range(min(i, size)):
             f[r::i] = list(accumulate(f[r::i]))
     return f
 
 
 def u_upper_tail(m: int, n: int, u: float) -> float:
-    """P(U >= u) under the null hypothesis, exactly."""
-    f = u_frequencies(m, n)
-    start = max(0, int(-(-u // 1)))
-    if start >= len(f):
+    """P(U >= u) under the null hypothesis, exactly.
+
+    The distribution is symmetric about m*n/2, so P(U >= u) = P(U <= m*n - u);
+    only coefficients up to that degree are needed."""
+    low = m * n - int(-(-u // 1))
+    if low < 0:
         return 0.0
-    return sum(f[start:]) / comb(m + n, m)
+    return sum(u_frequencies(m, n, low)) / comb(m + n, m)
 
 
 def exact_two_sided_p(m: int, n: int, u_star: float) -> float:
