@@ -22,6 +22,7 @@ from variantlab.plans import upload_analysis as ua
 from variantlab.plans.feed_analysis import FeedAnalysis
 from variantlab.plans.feed_pipeline import FeedReports, FeedRun, default_run_time, run_feed_pipeline
 from variantlab.plans.upload_analysis import UploadAnalysis
+from variantlab.plans.upload_pipeline import run_upload_pipeline
 from variantlab.sources import uploads as up
 from variantlab.sources.tables import read_feed, read_register, read_uploads
 from variantlab.plans.incremental import IncrementalSummary, load_windows
@@ -352,13 +353,25 @@ def check_not_empty(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def prepare_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed daily rows with derived columns of every valid CSV upload."""
-    return _uploads(spark, tables_dir, "prepare_uploads").prepared
+    """Typed daily rows with derived columns of every valid CSV upload.
+
+    Writes the typed rows and, beside them, the quarantined raw rows of the
+    files that are not valid (with their path and errors)."""
+    analysis = _uploads(spark, tables_dir, "prepare_uploads")
+    analysis.workspace.materialize(analysis.quarantine(), "quarantine")
+    return analysis.prepared
 
 
 def analyze_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Status and recommendation per registered upload."""
-    return _uploads(spark, tables_dir, "analyze_uploads").results
+    """Status and recommendation per registered upload.
+
+    Runs the upload pipeline: writes issue rows, quarantined rows, typed
+    rows, one report per analysed file and its log row, and returns the
+    status table read back."""
+    run = run_upload_pipeline(
+        spark, read_uploads(spark, tables_dir), read_register(spark, tables_dir), f"{shared_dir(spark)}/variantlab/uploads"
+    )
+    return run.results
 
 
 # ------------------------------------------------------------------ incremental
