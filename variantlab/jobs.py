@@ -31,8 +31,13 @@ from variantlab.sources.workspace import Workspace
 
 
 def _tests(spark: SparkSession, tables_dir: str, job: str) -> ExperimentTests:
-    """Tests over the whole feed; derived tables go to a fresh run folder."""
-    return ExperimentTests(inf.samples(read_feed(spark, tables_dir)), workspace=Workspace.fresh(spark, job))
+    """Tests over the whole feed; derived tables go to a fresh run folder.
+
+    The narrow observation rows are written once: statistics, normality and
+    the rank tests each read them."""
+    ws = Workspace.fresh(spark, job)
+    obs = ws.materialize(inf.samples(read_feed(spark, tables_dir)), "observations")
+    return ExperimentTests(obs, workspace=ws)
 
 
 # ------------------------------------------------------------------ feed metrics
@@ -69,10 +74,12 @@ def approx_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Validation verdict per feed experiment."""
-    return _validate_feed(read_feed(spark, tables_dir)).select(
+    """Validation verdict per feed experiment, written as a table in a fresh
+    run folder and returned read back."""
+    verdicts = _validate_feed(read_feed(spark, tables_dir)).select(
         "experiment_id", "is_valid", "errors", "warnings", "n_duplicates"
     )
+    return Workspace.fresh(spark, "validate_feed").materialize(verdicts, "verdicts")
 
 
 def feed_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
