@@ -108,7 +108,8 @@ def shapiro_wilk(obs: DataFrame, stats: DataFrame, keys: Sequence[str] = KEY) ->
     """Shapiro-Wilk W and p-value per variant (Royston 1995, AS R94).
 
     Samples with fewer than 8 values or no spread get NULL W and p, are not
-    normal, and carry a note.  For the others each sorted position i gets
+    normal, and carry a note.  Samples above 5000 values are tested as well,
+    though the p-value approximation was calibrated up to that size.  For the others each sorted position i gets
     its normal score m_i = Phi^-1((i - 0.375) / (n + 0.25)); only sums over
     positions are needed, so positions are generated per distinct value
     (ties cost one row) in chunks spread over tasks.
@@ -202,7 +203,6 @@ def shapiro_wilk(obs: DataFrame, stats: DataFrame, keys: Sequence[str] = KEY) ->
     note = (
         F.when(F.col("n") < MIN_NORMALITY_N, F.lit("sample too small for Shapiro-Wilk (fewer than 8 values)"))
         .when(F.col("max") <= F.col("min"), F.lit("all values are equal; normality cannot be tested"))
-        .when(F.col("n") > 5000, F.lit("p-value approximation calibrated up to 5000 values"))
     )
     result = joined.select(
         *gkeys,
