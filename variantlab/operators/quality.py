@@ -70,7 +70,8 @@ def validate_feed(feed: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
 
 
 def feed_issues(verdicts: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
-    """Long form: one row per failed check or warning per experiment."""
+    """Long form: one row per failed check or warning per experiment, with
+    its 1-based position in the verdict's list."""
     keys = list(keys)
     err = verdicts.select(*keys, F.posexplode("errors").alias("position", "check")).withColumn(
         "severity", F.lit("error")
@@ -78,4 +79,4 @@ def feed_issues(verdicts: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
     warn = verdicts.select(*keys, F.posexplode("warnings").alias("position", "check")).withColumn(
         "severity", F.lit("warning")
     )
-    return err.unionByName(warn)
+    return err.unionByName(warn).withColumn("position", (F.col("position") + 1).cast("int"))
