@@ -60,7 +60,8 @@ def display(value: Column, kind: str) -> Column:
         text = F.format_number(round_half_even(value, 1), 1)
     else:
         text = F.format_number(round_half_even(value, 0), 0)
-    return F.coalesce(text, F.lit(""))
+    # format_string renders NULL as text, so test for NULL before formatting.
+    return F.when(value.isNotNull(), text).otherwise(F.lit(""))
 
 
 def log_name(name: Column, experiment_id: Column) -> Column:
@@ -187,7 +188,11 @@ def narrative(hypothesis: DataFrame, recommendations: DataFrame, summary: DataFr
         F.array_join(F.col("group_names"), ", "), F.lit("). Variant "), F.col("winning_variant"),
         F.lit(" led with net revenue of R$ "), F.format_number(round_half_even(F.col("total_net_revenue").cast("double"), 2), 2),
         F.lit(" from "), F.format_number(F.col("total_buyers"), 0), F.lit(" buyers and a net margin of "),
-        F.format_string("%.2f", round_half_even(F.col("net_margin") * 100.0, 2)), F.lit("%. The "),
+        F.when(
+            F.col("net_margin").isNotNull(),
+            F.concat(F.format_string("%.2f", round_half_even(F.col("net_margin") * 100.0, 2)), F.lit("%")),
+        ).otherwise(F.lit("n/a")),
+        F.lit(". The "),
         F.col("method"), F.lit(" test found "), verdict, F.lit(" (p = "),
         F.format_number(round_half_even(F.col("p_value"), 6), 6), F.lit("). Recommendation: "),
         F.col("recommendation"), F.lit(". "), F.col("justification"),
