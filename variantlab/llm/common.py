@@ -34,3 +34,9 @@ def hash_sample(ids: DataFrame, limit: int) -> DataFrame:
     """At most ``limit`` rows of ``ids`` (doc_id and others) in an order that
     depends on nothing but the id, to fit a model on."""
     return ids.where("doc_id IS NOT NULL").orderBy(F.xxhash64("doc_id", F.lit(11)), "doc_id").limit(limit)
+
+
+def broadcast_if_small(table: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
+    """A written table of narrow rows, marked for broadcasting if counting it
+    shows that it fits; a larger one is left to a shuffled join."""
+    return F.broadcast(table) if table.count() <= most_rows else table

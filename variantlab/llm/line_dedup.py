@@ -12,9 +12,10 @@ equal keys meet.  Each meeting names only the earliest line for all others, so
 a key with many lines gives no pairs.
 
 Emitting a variant per character of a corpus would multiply it.  Lines are
-therefore cut into SEGMENTS parts first: one edit leaves all parts but one as
-they are, so only lines that share all other parts with another line emit
-variants, and only for the part in question.
+therefore cut into parts first: one edit leaves all parts but one as they are,
+so only lines that share all other parts with another line can have a partner.
+All lines are compared in COARSE parts, those left over again in FINE ones, and
+what still has a partner emits variants, only for the part in question.
 
 All steps are DataFrame expressions; texts move between tasks only for lines
 that may have a partner.  Results: lines without words are never removed, nor
@@ -28,9 +29,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from variantlab.llm.common import WORD, written
+from variantlab.llm.common import WORD, broadcast_if_small, written
 
-SEGMENTS = 4
+COARSE, FINE = 4, 16
 _LAST_ID = (1 << 63) - 1
 
 
@@ -44,36 +45,36 @@ def _identity(line: Column) -> list[Column]:
     return [F.xxhash64(line).alias("h"), F.xxhash64(F.lit(1), line).alias("g")]
 
 
-def _segment_start(length: Column, segment: int | Column) -> Column:
-    return F.floor(length * segment / SEGMENTS).cast("int")
+def _edited_part(length: Column, role: Column, segments: int) -> tuple[Column, Column, Column]:
+    """(longer, start, end) of a line's part in a role.  Of two lines one edit
+    apart the shorter length counts, so each line has ``segments`` roles as the
+    shorter or an equally long one, and as many as the longer one."""
+    longer = F.floor(role / segments).cast("int")
+    base, segment = length - longer, role % segments
+    return longer, F.floor(base * segment / segments).cast("int"), F.floor(base * (segment + 1) / segments).cast("int")
 
 
-def _other_parts(line: Column) -> Column:
-    """What each line shares with any line one edit away: for each segment, the
-    hash of all text outside it.  ``base`` is the shorter length of the two, so
-    each line has keys as the shorter or an equally long one (base = length)
-    and as the longer one (base = length - 1)."""
-    length = F.length(line)
-    keys = []
-    for longer in (0, 1):
-        base = length - longer
-        for segment in range(SEGMENTS):
-            before = _segment_start(base, segment)
-            after = base - _segment_start(base, segment + 1)
-            outside = F.xxhash64(
-                base, F.lit(segment), F.substr(line, F.lit(1), before), F.substr(line, length - after + 1, after)
-            )
-            keys.append(F.struct(F.lit(longer).alias("longer"), F.lit(segment).alias("segment"), outside.alias("outside")))
-    return F.array(*keys)
+def _outside(line: Column, length: Column, role: Column, segments: int) -> Column:
+    """Hash of all text outside a part: what a line shares with one whose edit
+    lies inside."""
+    longer, start, end = _edited_part(length, role, segments)
+    after = length - longer - end
+    return F.xxhash64(length - longer, start, end, F.substr(line, F.lit(1), start), F.substr(line, length - after + 1, after))
 
 
-def _variants(line: Column, longer: Column, segment: Column) -> Column:
-    """(position, hash) of the texts to compare: as the longer line, the text
+def _partnered(lines: DataFrame) -> DataFrame:
+    """(h, roles): the roles of each line in which another one has the same
+    ``parts``.  A line has few roles, and a key is only counted."""
+    keyed = lines.select("h", F.posexplode("parts").alias("role", "outside"))
+    shared = keyed.groupBy("outside").agg(F.count("*").alias("lines")).where("lines > 1").select("outside")
+    return keyed.join(shared, "outside", "left_semi").groupBy("h").agg(F.collect_list("role").alias("roles"))
+
+
+def _variants(line: Column, length: Column, role: Column) -> Column:
+    """(position, variant) of the texts to compare: as the longer line, the text
     without one character; as the other, the same with the position kept, and
     the whole line (position -1) for longer ones to meet."""
-    length = F.length(line)
-    base = length - longer
-    start, end = _segment_start(base, segment), _segment_start(base, segment + 1)
+    longer, start, end = _edited_part(length, role, FINE)
     cut = F.transform(
         F.sequence(start, end),
         lambda i: F.struct(
@@ -88,15 +89,16 @@ def _variants(line: Column, longer: Column, segment: Column) -> Column:
 def _near_lines(docs: DataFrame, firsts: DataFrame) -> DataFrame:
     """(h, g) of distinct lines with an earlier line one edit away, and that
     line's place (of_doc, of_line)."""
-    keyed = firsts.where(F.size("parts") > 0).select("h", "g", "doc", "line_no", F.inline("parts"))
-    shared = keyed.groupBy("outside").agg(F.count("*").alias("lines")).where("lines > 1").select("outside")
-    partnered = keyed.join(shared, "outside", "left_semi").groupBy("doc", "line_no", "h", "g").agg(
-        F.collect_list(F.struct("longer", "segment")).alias("roles")  # at most 2 * SEGMENTS
-    )
-    texts = written(_lines(docs).join(partnered, ["doc", "line_no"]).where(F.xxhash64("line") == F.col("h")), "line-texts")
-    place = F.struct("doc", "line_no")
-    met = texts.select("h", "doc", "line_no", "line", F.explode("roles").alias("role")).select(
-        "h", "doc", "line_no", F.col("role.longer").alias("longer"), F.inline(_variants(F.col("line"), F.col("role.longer"), F.col("role.segment")))
+    places = written(firsts.join(_partnered(firsts), "h").select("h", "g", "doc", "line_no"), "partnered-lines")
+    found = _lines(docs).join(broadcast_if_small(places), ["doc", "line_no"]).where(F.xxhash64("line") == F.col("h"))
+    texts = written(found.withColumn("length", F.length("line")), "line-texts")
+    line, length = F.col("line"), F.col("length")
+    fine = F.transform(F.sequence(F.lit(0), F.lit(2 * FINE - 1)), lambda role: _outside(line, length, role, FINE))
+    place, role = F.struct("doc", "line_no"), F.col("role")
+    met = (
+        texts.join(_partnered(texts.select("h", fine.alias("parts"))), "h")
+        .select("doc", "line_no", "line", "length", F.explode("roles").alias("role"))
+        .select("doc", "line_no", F.floor(role / FINE).alias("longer"), F.inline(_variants(line, length, role)))
     )
     # A key has few lines: those that one more character at one place makes.
     same = Window.partitionBy("variant", "position")
@@ -126,7 +128,7 @@ def repeated_lines(docs: DataFrame, min_chars: int = 20) -> DataFrame:
     """Every line that an earlier one repeats: doc_id, line_no (from 0), the
     earlier line's document and number (of_doc_id, of_line) and edits (0 or 1)."""
     lines = _lines(docs)
-    parts = F.when(F.length("line") >= min_chars, _other_parts(F.col("line"))).otherwise(F.array())
+    parts = F.when(F.length("line") >= min_chars, F.array(*(_outside(F.col("line"), F.length("line"), F.lit(r), COARSE) for r in range(2 * COARSE)))).otherwise(F.array())
     marked = lines.select("doc", "line_no", *_identity(F.col("line")), parts.alias("parts"))
     firsts = written(
         marked.groupBy("h", "g")
