@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from variantlab.llm import decontamination, fingerprints, line_dedup, mixing, quality, simhash, toxicity
+from variantlab.llm import decontamination, fingerprints, line_dedup, mixing, passages, quality, simhash, toxicity
 from variantlab.llm import token_counts as tokens
 from variantlab.llm.common import fold
 from variantlab.sources.tables import read_table
@@ -74,6 +74,11 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def passage_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every passage of 50 words or more that an earlier document has too."""
+    return passages.repeated_passages(read_table(spark, tables_dir, "documents"))
+
+
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of every document a mix of 1.5 times the corpus takes."""
     return mixing.mix_report(read_table(spark, tables_dir, "documents"))
