@@ -23,7 +23,6 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
         scratch = tempfile.mkdtemp(prefix="variantlab-tests-")
-        session.conf.set("spark.checkpoint.dir", scratch)
         session.sparkContext.setCheckpointDir(scratch)
     yield session
 

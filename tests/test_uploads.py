@@ -38,7 +38,7 @@ def test_csv_ingest_matches_python_csv_reader(spark, tiny):
         elif r["line"] != "":
             fields = [None if f in NA else f for f in next(csv.reader([r["line"]]))]
             width = len(headers[r["path"]])
-            fields = (fields + [None] * width)[:width]
+            fields += [None] * (width - len(fields))
             expected[(r["path"], r["line_no"])] = (headers[r["path"]], fields)
     assert set(got) == set(expected)
     for k, (h, f) in expected.items():

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from variantlab.sources.workspace import Workspace
+
 _LOCAL_BITS = 33
 
 
@@ -12,8 +14,9 @@ def with_global_position(df: DataFrame, order_cols: list[str], name: str = "posi
     """Add a 1-based position in the order of ``order_cols`` (unique keys).
 
     The sort is range-partitioned over many tasks; each row's id encodes its
-    sorted partition and its index inside it.  Only a table with one row per
-    partition is windowed to turn partition sizes into offsets.
+    sorted partition and its index inside it.  The sorted rows are written once,
+    since a second sort could cut the partitions elsewhere.  Only a table with
+    one row per partition is windowed to turn partition sizes into offsets.
     """
     ordered = df.sort(*order_cols).withColumn("_mid", F.monotonically_increasing_id())
     ordered = ordered.withColumns(
@@ -22,6 +25,7 @@ def with_global_position(df: DataFrame, order_cols: list[str], name: str = "posi
             "_local": F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)),
         }
     )
+    ordered = Workspace.fresh(df.sparkSession, "positions").materialize(ordered, "sorted")
     sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         "_part",

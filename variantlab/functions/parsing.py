@@ -18,6 +18,7 @@ DATE_LAYOUTS = [
 # digits or dots: whole reais with dots as thousands separators.
 MONEY_PATTERN = r"(?U)^R\$\s*[\d.]+$"
 _DECIMAL_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)$"
+_NUMBER_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d{1,3})?$"
 
 
 def parse_date(text: Column) -> Column:
@@ -49,10 +50,12 @@ def is_money_format(text: Column) -> Column:
 
 def parse_number(text: Column) -> Column:
     """A cell read as a number (white space ignored); NULL if it is not one."""
-    return strip_space(text).try_cast("double")
+    s = strip_space(text)
+    return F.when(s.rlike(_NUMBER_TEXT), s.try_cast("double"))
 
 
 def parse_count(text: Column) -> Column:
     """A whole count such as buyers; NULL if the cell is not a whole number."""
     s = strip_space(text)
-    return F.coalesce(s.try_cast("bigint"), s.try_cast("decimal(38,6)").try_cast("bigint"))
+    number = F.when(s.rlike(_NUMBER_TEXT), s.try_cast("decimal(38,6)"))
+    return F.when(number == F.floor(number), number.try_cast("bigint"))

@@ -239,7 +239,7 @@ def chart_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 def experiment_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Appends this run's log rows to the shared log and returns them read back."""
     run = _feed_run(spark, tables_dir)
-    return spark.read.parquet(f"{run.log_root}/run_id={run.run_id}")
+    return spark.read.parquet(run.log_path)
 
 
 def report_markdown(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -250,7 +250,7 @@ def report_markdown(spark: SparkSession, tables_dir: str) -> DataFrame:
 def result_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One nested JSON result per analysed experiment."""
     run = _feed_run(spark, tables_dir)
-    return run.reports.json(run.reports_root)
+    return run.reports.json(run.reports_path)
 
 
 # ------------------------------------------------------------------ uploads

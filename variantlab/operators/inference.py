@@ -372,17 +372,25 @@ def kruskal_wallis(obs: DataFrame, stats: DataFrame, keys: Sequence[str] = KEY,
         F.sum(c * midrank(pos)).alias("r"),
         F.sum(c).alias("n_i"),
         F.sum(c * (t * t - 1.0)).alias("ties"),
+        F.min("value").alias("lowest"),
+        F.max("value").alias("highest"),
     )
     per_exp = per_group.groupBy(*keys).agg(
         F.count(F.lit(1)).cast("int").alias("n_groups"),
         F.sum("n_i").alias("big_n"),
-        F.sum(F.col("r") * F.col("r") / F.col("n_i")).alias("s"),
+        F.collect_list(F.struct("r", "n_i")).alias("ranks"),  # one per variant
         F.sum("ties").alias("ties"),
+        (F.min("lowest") < F.max("highest")).alias("varies"),
     )
     big_n = F.col("big_n")
     correction = F.lit(1.0) - F.col("ties") / (big_n * big_n * big_n - big_n)
-    h = (F.lit(12.0) / (big_n * (big_n + 1)) * F.col("s") - 3 * (big_n + 1)) / correction
-    out = per_exp.select(*keys, "n_groups", F.when(correction > 0, h).alias("statistic"))
+    # Squared distances of the mean ranks from the overall mean, so that large
+    # terms never cancel.
+    spread = F.aggregate(
+        "ranks", F.lit(0.0), lambda total, g: total + g["n_i"] * F.pow(g["r"] / g["n_i"] - (big_n + 1) / 2, F.lit(2.0))
+    )
+    h = F.lit(12.0) / (big_n * (big_n + 1)) * spread / correction
+    out = per_exp.select(*keys, "n_groups", F.when(F.col("varies"), h).alias("statistic"))
     return out.withColumn("p_value", chi2_upper_p(F.col("statistic"), (F.col("n_groups") - 1).cast("double"))).withColumn(
         "significant", F.coalesce(F.col("p_value") < alpha, F.lit(False))
     )

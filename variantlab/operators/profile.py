@@ -2,67 +2,39 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Distinct-count estimates at or below this are replaced by exact counts;
-# with a 2% relative error any column with at most 100 distinct values
-# estimates well below it.
-EXACT_BELOW = 1000
-
-
-
-def column_profile(df: DataFrame) -> DataFrame:
-    """Exact profile, one aggregation: Spark expands the distinct counts so
-    each column's values are de-duplicated in parallel.  On very large tables
-    this shuffles every column's distinct values; :func:`approx_column_profile`
-    answers in one pass with constant memory per column."""
-    aggs = []
-    for c in df.columns:
-        aggs += [F.count(F.col(c)).alias(f"nn_{c}"), F.count_distinct(F.col(c)).alias(f"nd_{c}")]
-    wide = df.agg(*aggs)
-    return _unpivot_profile(df, wide, "nd_", "n_distinct")
-
+from collections.abc import Callable
+from functools import reduce
 
-def _unpivot_profile(df: DataFrame, wide: DataFrame, prefix: str, name: str) -> DataFrame:
-    stack = F.inline(
-        F.array(
-            *[
-                F.struct(
-                    F.lit(i).alias("position"),
-                    F.lit(c).alias("column_name"),
-                    F.lit(t).alias("data_type"),
-                    F.col(f"nn_{c}").cast("bigint").alias("non_null"),
-                    F.col(f"{prefix}{c}").cast("bigint").alias(name),
-                )
-                for i, (c, t) in enumerate(df.dtypes)
-            ]
-        )
-    )
-    return wide.select(stack).drop("position")
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+# Values that a sketch keeps (as a power of two): up to about this many distinct
+# values are counted exactly, more within one percent.
+SKETCH_SIZE = 14
 
-def approx_column_profile(df: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Cheap profile: HyperLogLog++ distinct estimates in one pass.
 
-    A second, exact pass runs only over the columns whose estimate is small,
-    where de-duplication is cheap (few distinct values combine map-side);
-    so small counts are exact and large ones within ``rsd``.  Only one row
-    of per-column estimates reaches the Spark driver.
-    """
-    aggs = []
-    for c in df.columns:
-        aggs += [F.count(F.col(c)).alias(f"nn_{c}"), F.approx_count_distinct(F.col(c), rsd).alias(f"ad_{c}")]
-    wide = df.agg(*aggs).collect()[0].asDict()
-    small = [c for c in df.columns if wide[f"ad_{c}"] <= EXACT_BELOW]
-    exact = {}
-    if small:
-        exact = df.agg(*[F.count_distinct(F.col(c)).alias(c) for c in small]).collect()[0].asDict()
+def _profile(df: DataFrame, counts: Callable[[Column], Column], name: str) -> DataFrame:
+    """One aggregation per column, each over that column alone."""
     rows = [
-        (c, t, int(wide[f"nn_{c}"]), int(exact.get(c, wide[f"ad_{c}"])))
+        df.select(c).agg(
+            F.lit(c).alias("column_name"), F.lit(t).alias("data_type"), F.count(F.col(c)).alias("non_null"), counts(F.col(c)).alias(name)
+        )
         for c, t in df.dtypes
     ]
-    out = df.sparkSession.createDataFrame(
-        rows, "column_name string, data_type string, non_null bigint, n_distinct_approx bigint"
+    return reduce(DataFrame.unionByName, rows)
+
+
+def column_profile(df: DataFrame) -> DataFrame:
+    """Exact profile: each column's values are de-duplicated in parallel.  On
+    very large tables this shuffles every column's distinct values;
+    :func:`approx_column_profile` needs constant memory per column."""
+    return _profile(df, F.count_distinct, "n_distinct")
+
+
+def approx_column_profile(df: DataFrame) -> DataFrame:
+    """Cheap profile with distinct counts from theta sketches."""
+    return _profile(
+        df,
+        lambda c: F.theta_sketch_estimate(F.theta_sketch_agg(c.cast("string"), SKETCH_SIZE)).cast("bigint"),
+        "n_distinct_approx",
     )
-    return out

@@ -21,13 +21,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKETS_PER_DOUBLING = 16
-_CLAMP = 990
+# More than the buckets from the smallest double to 1.
+_OFFSET = 1100 * BUCKETS_PER_DOUBLING
 
 
 def value_bucket(value: Column) -> Column:
     """A non-decreasing bucket number of a double with a bounded range."""
     scaled = F.floor(F.log2(F.abs(value)) * BUCKETS_PER_DOUBLING)
-    magnitude = F.least(F.greatest(scaled, F.lit(-_CLAMP)), F.lit(_CLAMP)) + F.lit(_CLAMP + 10)
+    magnitude = scaled + F.lit(_OFFSET)
     return F.when(value > 0, magnitude).when(value < 0, -magnitude).otherwise(F.lit(0)).cast("int")
 
 

@@ -194,7 +194,7 @@ def narrative(hypothesis: DataFrame, recommendations: DataFrame, summary: DataFr
         ).otherwise(F.lit("n/a")),
         F.lit(". The "),
         F.col("method"), F.lit(" test found "), verdict, F.lit(" (p = "),
-        F.format_number(round_half_even(F.col("p_value"), 6), 6), F.lit("). Recommendation: "),
+        F.coalesce(F.format_number(round_half_even(F.col("p_value"), 6), 6), F.lit("n/a")), F.lit("). Recommendation: "),
         F.col("recommendation"), F.lit(". "), F.col("justification"),
     )
     return joined.select(
@@ -373,6 +373,8 @@ def result_json(
         F.col("metrics"),
         F.struct("main_test", "normality", F.coalesce("pairs", F.array().cast(pair_items.schema["pairs"].dataType)).alias("pairs")).alias("statistics"),
         F.col("narrative"),
-        F.struct(F.concat(F.lit(report_root.rstrip("/") + "/slug="), slug).alias("report")).alias("outputs"),
+        F.struct(
+            F.concat(F.lit(report_root.rstrip("/") + "/slug="), slug, F.lit("/experiment_id="), F.col(KEY).cast("string")).alias("report")
+        ).alias("outputs"),
     )
     return doc.select(KEY, slug.alias("slug"), F.to_json(payload).alias("result"))

@@ -4,7 +4,7 @@
 
 * ``runs/<run_id>/...``: the stage tables of the run (verdicts and issues,
   variant metrics, normality, main tests, pairs, decisions, report tables);
-* ``reports/run_id=<run_id>/slug=<slug>/``: one Markdown document per
+* ``reports/run_id=<run_id>/attempt=<id>/slug=<slug>/experiment_id=<id>/``: one Markdown document per
   experiment; :func:`current_reports` picks each slug's latest version, so a
   new run replaces an older report without deleting anything;
 * ``log/run_id=<run_id>/``: one log row per analysed experiment, appended.
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from variantlab.operators import reports as rep
 from variantlab.operators.quality import feed_issues
 from variantlab.plans.feed_analysis import FeedAnalysis
-from variantlab.sources.workspace import Workspace, committed
+from variantlab.sources.workspace import Workspace, finished_attempts, write_once
 
 
 def default_run_time(feed: DataFrame) -> str:
@@ -106,6 +106,8 @@ class FeedRun:
     root: str
     analysis: FeedAnalysis
     reports: FeedReports
+    reports_path: str = ""
+    log_path: str = ""
 
     @property
     def reports_root(self) -> str:
@@ -116,13 +118,11 @@ class FeedRun:
         return f"{self.root}/log"
 
 
-def _write_once(spark: SparkSession, df: DataFrame, path: str, fmt: str, partition_by: list[str] | None = None) -> None:
-    if committed(spark, path):
-        return
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.format(fmt).save(path)
+def write_reports(spark: SparkSession, markdown: DataFrame, root: str, run_id: str) -> str:
+    """One document per experiment: experiments may share a name, hence a slug.
+    The many small files are written by parallel tasks."""
+    docs = markdown.select("slug", "experiment_id", "markdown").repartition("slug", "experiment_id")
+    return write_once(spark, docs, f"{root}/run_id={run_id}", "text", ["slug", "experiment_id"])
 
 
 def run_feed_pipeline(
@@ -152,26 +152,28 @@ def run_feed_pipeline(
     analysis.tests.posthoc
     analysis.decisions
     md = reports.markdown
-    # One file per slug: hash the slugs over a fixed number of writer tasks
-    # so that the many small files are created in parallel.
-    docs = md.select("slug", "markdown").repartition(spark.sparkContext.defaultParallelism, "slug")
-    _write_once(spark, docs, f"{run.reports_root}/run_id={run_id}", "text", ["slug"])
-    _write_once(spark, reports.log, f"{run.log_root}/run_id={run_id}", "parquet")
+    run.reports_path = write_reports(spark, md, run.reports_root, run_id)
+    run.log_path = write_once(spark, reports.log, f"{run.log_root}/run_id={run_id}")
     return run
 
 
 def current_reports(spark: SparkSession, reports_root: str) -> DataFrame:
-    """The latest Markdown document of every slug across runs."""
-    docs = spark.read.text(reports_root, wholetext=True).select(
+    """The Markdown document that stands for every slug: that of the latest run
+    and, where experiments of a run share a slug, of the highest id."""
+    paths = finished_attempts(spark, f"{reports_root}/run_id=*")
+    docs = spark.read.option("basePath", reports_root).text(paths, wholetext=True).select(
         F.col("value").alias("markdown"),
-        F.col("slug"),
+        F.col("slug").cast("string").alias("slug"),
+        F.col("experiment_id").cast("bigint").alias("experiment_id"),
         F.col("run_id").cast("string").alias("run_id"),
         F.col("_metadata.file_modification_time").alias("written_at"),
     )
-    latest = Window.partitionBy("slug").orderBy(F.col("written_at").desc(), F.col("run_id").desc())
-    return docs.withColumn("_r", F.row_number().over(latest)).where("_r = 1").drop("_r")
+    written_at = F.max("written_at").over(Window.partitionBy("run_id"))
+    latest = Window.partitionBy("slug").orderBy(F.col("run_at").desc(), F.col("run_id").desc(), F.col("experiment_id").desc())
+    return docs.withColumn("run_at", written_at).withColumn("_r", F.row_number().over(latest)).where("_r = 1").drop("_r", "run_at")
 
 
 def read_log(spark: SparkSession, log_root: str) -> DataFrame:
     """Every appended log row, with the run that wrote it."""
-    return spark.read.parquet(log_root)
+    paths = finished_attempts(spark, f"{log_root}/run_id=*")
+    return spark.read.option("basePath", log_root).parquet(*paths).drop("attempt")

@@ -7,7 +7,7 @@
   that are not analysed, with their path and errors), ``prepared_rows``
   (typed rows of valid files) and ``results`` (one status row per
   registration);
-* ``reports/run_id=<run_id>/slug=<slug>/``: one Markdown document per
+* ``reports/run_id=<run_id>/attempt=<id>/slug=<slug>/experiment_id=<id>/``: one Markdown document per
   analysed registration;
 * ``log/run_id=<run_id>/``: one log row per analysed registration.
 
@@ -25,9 +25,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from variantlab.plans.feed_pipeline import FeedReports, _write_once
+from variantlab.plans.feed_pipeline import FeedReports, write_reports
 from variantlab.plans.upload_analysis import ANALYSED, UploadAnalysis
-from variantlab.sources.workspace import Workspace
+from variantlab.sources.workspace import Workspace, write_once
 
 
 def register_run_time(register: DataFrame) -> str:
@@ -130,7 +130,6 @@ def run_upload_pipeline(
     results = ws.materialize(analysis.results, "results")
     reports = FeedReports(RegisteredUploads(analysis), run_time or register_run_time(register))
     run = UploadRun(run_id, out_root, analysis, reports, results)
-    docs = reports.markdown.select("slug", "markdown").repartition(spark.sparkContext.defaultParallelism, "slug")
-    _write_once(spark, docs, f"{run.reports_root}/run_id={run_id}", "text", ["slug"])
-    _write_once(spark, reports.log, f"{run.log_root}/run_id={run_id}", "parquet")
+    write_reports(spark, reports.markdown, run.reports_root, run_id)
+    write_once(spark, reports.log, f"{run.log_root}/run_id={run_id}")
     return run

@@ -16,10 +16,6 @@ from variantlab.functions.ordering import with_global_position
 # Cell texts read as missing values, besides the empty cell.
 NA_TOKENS = ["NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None", "<NA>", "#N/A"]
 
-# A comma separates fields when an even number of double quotes follows it.
-_FIELD_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-
-
 def suffix_is_csv(path: Column) -> Column:
     """The text after the last dot is 'csv' in any case."""
     return (F.lower(F.substring_index(path, ".", -1)) == "csv") & path.contains(".")
@@ -29,25 +25,17 @@ def split_fields(line: Column) -> Column:
     """Split a CSV line at commas outside double quotes; outer quotes are
     removed and a doubled quote inside quotes stands for one quote.
 
-    Lines without any double quote (nearly all) take a plain split; only
-    quoted lines pay for the quote-aware pattern."""
-    quoted_split = F.split(line, _FIELD_SPLIT, -1)
+    Cut at its quotes, a line's pieces lie outside and inside quotes in turn.
+    Commas outside become line breaks, which no line can hold, and the line is
+    split there: linear in its length however many quoted fields it has."""
+    pieces = F.transform(F.split(line, '"', -1), lambda p, i: F.when(i % 2 == 0, F.replace(p, F.lit(","), F.lit("\n"))).otherwise(p))
 
     def unquote(f: Column) -> Column:
         quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
         return F.when(quoted, F.replace(F.substring(f, 2, F.length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f)
 
-    return F.when(line.contains('"'), F.transform(quoted_split, unquote)).otherwise(F.split(line, ",", -1))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster before CPU-heavy parsing when the scan
-    gives fewer partitions than there are cores (one small file is one task).
-    Large inputs already have more splits than cores and are left as they are."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, "path", "line_no")
+    quoted_fields = F.transform(F.split(F.array_join(pieces, '"'), "\n", -1), unquote)
+    return F.when(line.contains('"'), quoted_fields).otherwise(F.split(line, ",", -1))
 
 
 def null_tokens(fields: Column) -> Column:
@@ -58,7 +46,7 @@ def null_tokens(fields: Column) -> Column:
 
 def csv_lines(upload_lines: DataFrame) -> DataFrame:
     """Lines of files whose suffix is .csv (any case)."""
-    return spread(upload_lines.where(suffix_is_csv(F.col("path"))))
+    return upload_lines.where(suffix_is_csv(F.col("path")))
 
 
 def headers(lines: DataFrame) -> DataFrame:
@@ -76,9 +64,8 @@ def data_rows(lines: DataFrame) -> DataFrame:
 
 
 def align(fields: Column, width: Column) -> Column:
-    """Pad a row with NULLs (or cut it) to the header's width."""
-    padded = F.concat(fields, F.array_repeat(F.lit(None).cast("string"), F.greatest(width - F.size(fields), F.lit(0))))
-    return F.slice(padded, 1, width)
+    """Pad a row with NULLs to the header's width; surplus fields are kept."""
+    return F.concat(fields, F.array_repeat(F.lit(None).cast("string"), F.greatest(width - F.size(fields), F.lit(0))))
 
 
 def csv_ingest(upload_lines: DataFrame) -> DataFrame:

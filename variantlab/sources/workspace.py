@@ -29,6 +29,28 @@ def committed(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
+def finished_attempts(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths of complete outputs of :func:`write_once`, one for each folder that
+    matches ``pattern``; what stopped runs left behind is passed over."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{pattern.rstrip('/')}/attempt=*/_SUCCESS")
+    found = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marker)
+    attempts = sorted(str(s.getPath().getParent().toString()) for s in found or [])
+    return list({a.rpartition("/")[0]: a for a in reversed(attempts)}.values())
+
+
+def write_once(spark: SparkSession, df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> str:
+    """Write ``df`` below ``path`` unless a finished write is there; returns the
+    folder that holds it.  Each try has a folder of its own, so a run that was
+    stopped while writing neither blocks the next one nor counts."""
+    done = finished_attempts(spark, path)
+    if done:
+        return done[0]
+    target = f"{path.rstrip('/')}/attempt={uuid.uuid4().hex}"
+    df.write.mode("errorifexists").partitionBy(*(partition_by or [])).format(fmt).save(target)
+    return target
+
+
 class Workspace:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from variantlab.operators.metrics import SUMMARY_MEASURES, net_revenue
 from variantlab.plans.feed_analysis import FeedAnalysis
-from variantlab.sources.workspace import Workspace, committed
+from variantlab.sources.workspace import Workspace, finished_attempts, write_once
 
 FEED_SCHEMA = (
     "experiment_id bigint, date date, user_group string, partner string, buyers bigint, "
@@ -24,9 +24,9 @@ FEED_SCHEMA = (
 SUMMARY_KEY = ["experiment_id", "user_group"]
 
 
-def _write_batch_once(df: DataFrame, path: str) -> None:
-    if not committed(df.sparkSession, path):
-        df.write.mode("errorifexists").parquet(path)
+def _read_batches(spark: SparkSession, root: str) -> DataFrame:
+    """What finished batches wrote below ``root``, with their batch_id."""
+    return spark.read.option("basePath", root).parquet(*finished_attempts(spark, f"{root}/batch_id=*")).drop("attempt")
 
 
 def read_arrivals(spark: SparkSession, landing_dir: str, files_per_batch: int) -> DataFrame:
@@ -55,7 +55,7 @@ def start_variant_summary(
     state = src.groupBy(*SUMMARY_KEY).agg(*aggs)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _write_batch_once(batch, f"{sink_dir}/batch_id={batch_id}")
+        write_once(batch.sparkSession, batch, f"{sink_dir}/batch_id={batch_id}")
 
     writer = state.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -64,7 +64,7 @@ def start_variant_summary(
 
 def current_variant_summary(spark: SparkSession, sink_dir: str) -> DataFrame:
     """The latest emitted row of every variant, in variant-summary columns."""
-    updates = spark.read.parquet(sink_dir)
+    updates = _read_batches(spark, sink_dir)
     latest = Window.partitionBy(*SUMMARY_KEY).orderBy(F.col("batch_id").desc())
     rows = updates.withColumn("_r", F.row_number().over(latest)).where("_r = 1")
     out = [*SUMMARY_KEY]
@@ -95,15 +95,15 @@ def start_decisions(
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         decided = f"{out_root}/decisions/batch_id={batch_id}"
-        if committed(session, decided):
+        if finished_attempts(session, decided):
             return
-        _write_batch_once(batch, f"{out_root}/feed/batch_id={batch_id}")
-        stored = session.read.schema(FEED_SCHEMA + ", batch_id bigint").parquet(f"{out_root}/feed").drop("batch_id")
-        touched = session.read.parquet(f"{out_root}/feed/batch_id={batch_id}").select("experiment_id").distinct()
+        arrived = write_once(session, batch, f"{out_root}/feed/batch_id={batch_id}")
+        stored = _read_batches(session, f"{out_root}/feed").drop("batch_id")
+        touched = session.read.parquet(arrived).select("experiment_id").distinct()
         affected = stored.join(touched, "experiment_id", "left_semi")
         ws = Workspace(session, f"{out_root}/work/batch_id={batch_id}")
         decisions = FeedAnalysis(affected, register, workspace=ws).decisions
-        decisions.write.mode("errorifexists").parquet(decided)
+        write_once(session, decisions, decided)
 
     writer = rows.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -112,6 +112,6 @@ def start_decisions(
 
 def current_decisions(spark: SparkSession, out_root: str) -> DataFrame:
     """The latest decision of every experiment seen so far."""
-    updates = spark.read.parquet(f"{out_root.rstrip('/')}/decisions")
+    updates = _read_batches(spark, f"{out_root.rstrip('/')}/decisions")
     latest = Window.partitionBy("experiment_id").orderBy(F.col("batch_id").desc())
     return updates.withColumn("_r", F.row_number().over(latest)).where("_r = 1").drop("_r", "batch_id")
