@@ -56,16 +56,17 @@ def fit_positive_unlabelled(
 ) -> ToxicityModel:
     """Fit by Adam on the whole sample.  Features whose shares among both kinds
     of text differ by fewer than ``clear`` standard errors keep the weight 0."""
-    rows = [*positive, *unlabelled]
-    flat = np.concatenate([*rows, np.empty(0, np.int32)])
-    text = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
     n_pos, n_unl = max(len(positive), 1), max(len(unlabelled), 1)
-    among_pos = np.bincount(flat[text < len(positive)], minlength=N_FEATURES)
-    share = np.bincount(flat, minlength=N_FEATURES) / (n_pos + n_unl)
+    among_pos, among_unl = np.zeros(N_FEATURES), np.zeros(N_FEATURES)
+    for counts, sample in ((among_pos, positive), (among_unl, unlabelled)):
+        for row in sample:
+            counts[row] += 1
+    share = (among_pos + among_unl) / (n_pos + n_unl)
     error = np.sqrt(share * (1 - share) * (1 / n_pos + 1 / n_unl)) + 1e-9
-    gap = np.abs(among_pos / n_pos - (share * (n_pos + n_unl) - among_pos) / n_unl)
-    chosen = gap > clear * error
-    text, flat = text[chosen[flat]], flat[chosen[flat]]
+    chosen = np.abs(among_pos / n_pos - among_unl / n_unl) > clear * error
+    rows = [row[chosen[row]] for row in [*positive, *unlabelled]]
+    flat = np.concatenate([*rows, np.empty(0, np.int32)])
+    text = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
     is_pos = np.arange(len(rows)) < len(positive)
     weights = np.zeros(N_FEATURES + 1)
     weights[-1] = np.log(prior / (1 - prior))
