@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import brute
-from variantlab.functions.exact import exact_two_sided_p, u_frequencies, u_upper_tail
+from variantlab.functions.exact import arrangements_up_to, exact_two_sided_p, u_upper_tail
 from variantlab.operators import inference as inf
 from variantlab.operators.analysis import ExperimentTests
 from variantlab.sources.tables import read_feed
@@ -79,7 +79,7 @@ def test_exact_distribution_matches_enumeration():
     for chosen in combinations(range(m + n), m):
         u = sum(1 for i in chosen for j in set(range(m + n)) - set(chosen) if i > j)
         counts[u] += 1
-    assert u_frequencies(m, n) == counts
+    assert [arrangements_up_to(m, n, u) - arrangements_up_to(m, n, u - 1) for u in range(m * n + 1)] == counts
     total = sum(counts)
     for u in range(m * n + 2):
         assert u_upper_tail(m, n, u) == pytest.approx(sum(counts[u:]) / total, abs=1e-15)

@@ -7,8 +7,9 @@ values), on one summary row per pair of variants.
 from __future__ import annotations
 
 import sys
+from collections import Counter
 from itertools import accumulate
-from math import comb
+from math import ceil, comb, lcm
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -16,40 +17,55 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType
 
 
-def u_frequencies(m: int, n: int, max_degree: int | None = None) -> list[int]:
-    """Number of arrangements giving U = 0..max_degree for sample sizes m, n.
+_known_periods: dict[int, tuple[int, list[int]]] = {}
 
-    These are the coefficients of the Gaussian binomial
-    prod_{i=1..m} (1 - q^(n+i)) / (1 - q^i), computed with exact integers:
-    multiplying by (1 - q^s) subtracts a shifted copy, dividing by
-    (1 - q^i) is a running sum along each residue class mod i.  Power series
-    truncated at ``max_degree`` (default m*n, the full distribution) give
-    the same low coefficients, so only the tail needed is computed.
+
+def _period_counts(m: int) -> tuple[int, list[int]]:
+    """The period d = lcm(1..m) and the coefficients c_j for which
+    1 / ((1 - q) (1 - q) (1 - q^2) ... (1 - q^m)) = sum c_j q^j / (1 - q^d)^(m + 1)."""
+    if m in _known_periods:
+        return _known_periods[m]
+    d = lcm(*range(1, m + 1))
+    c = [1]
+    for i in (1, *range(1, m + 1)):
+        c = c + [0] * (d - i)
+        longer = [x - (c[k - d] if k >= d else 0) for k, x in enumerate(c)]
+        for r in range(i):
+            longer[r::i] = list(accumulate(longer[r::i]))
+        c = longer
+    _known_periods[m] = d, c
+    return d, c
+
+
+def _small_partitions(m: int, limit: int) -> int:
+    """How many partitions into parts of at most m have a sum up to ``limit``."""
+    d, c = _period_counts(m)
+    return sum(c[j] * comb((limit - j) // d + m, m) for j in range(limit % d, min(limit + 1, len(c)), d))
+
+
+def arrangements_up_to(m: int, n: int, u: int) -> int:
+    """Number of arrangements of samples of m and n values with a statistic of
+    at most ``u``.
+
+    The counts are the coefficients of the Gaussian binomial
+    prod_{i=1..m} (1 - q^(n+i)) / (1 - q^i).  Its numerator has 2^m terms, and
+    each adds a count of partitions that has a closed form, so that neither
+    time nor memory grows with the larger sample.
     """
-    if m > n:
-        m, n = n, m
-    top = m * n if max_degree is None else min(m * n, max_degree)
-    size = top + 1
-    f = [0] * size
-    f[0] = 1
+    m, n = min(m, n), max(m, n)
+    terms = Counter({0: 1})
     for i in range(1, m + 1):
-        s = n + i
-        if s < size:
-            f[s:] = [a - b for a, b in zip(f[s:], f[: size - s])]
-        for r in range(min(i, size)):
-            f[r::i] = list(accumulate(f[r::i]))
-    return f
+        for shift, sign in list(terms.items()):
+            if shift + n + i <= u:
+                terms[shift + n + i] -= sign
+    return sum(sign * _small_partitions(m, u - shift) for shift, sign in terms.items()) if u >= 0 else 0
 
 
 def u_upper_tail(m: int, n: int, u: float) -> float:
     """P(U >= u) under the null hypothesis, exactly.
 
-    The distribution is symmetric about m*n/2, so P(U >= u) = P(U <= m*n - u);
-    only coefficients up to that degree are needed."""
-    low = m * n - int(-(-u // 1))
-    if low < 0:
-        return 0.0
-    return sum(u_frequencies(m, n, low)) / comb(m + n, m)
+    The distribution is symmetric about m*n/2, so P(U >= u) = P(U <= m*n - u)."""
+    return arrangements_up_to(m, n, m * n - ceil(u)) / comb(m + n, m)
 
 
 def exact_two_sided_p(m: int, n: int, u_star: float) -> float:

@@ -7,10 +7,13 @@ that write tables (logs, reports, stored summaries) say so.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from variantlab.operators import decision as dec
+from variantlab.operators import growth
 from variantlab.operators import inference as inf
 from variantlab.operators import metrics as met
 from variantlab.operators import profile as prof
@@ -18,9 +21,11 @@ from variantlab.operators.analysis import ExperimentTests
 from variantlab.operators.quality import feed_issues as _feed_issues
 from variantlab.operators.quality import validate_feed as _validate_feed
 from variantlab.operators.upload_checks import UploadChecks
+from variantlab.plans import monitoring, scorecard
 from variantlab.plans import upload_analysis as ua
 from variantlab.plans.feed_analysis import FeedAnalysis
 from variantlab.plans.feed_pipeline import FeedReports, FeedRun, default_run_time, run_feed_pipeline
+from variantlab.plans.feed_pipeline import current_reports as stored_reports
 from variantlab.plans.incremental import IncrementalSummary, load_windows
 from variantlab.plans.upload_analysis import UploadAnalysis
 from variantlab.plans.upload_pipeline import run_upload_pipeline
@@ -30,14 +35,18 @@ from variantlab.sources.tables import read_feed, read_register, read_uploads
 from variantlab.sources.workspace import Workspace
 
 
-def _tests(spark: SparkSession, tables_dir: str, job: str) -> ExperimentTests:
-    """Tests over the whole feed; derived tables go to a fresh run folder.
+def _moment_tests(spark: SparkSession, tables_dir: str, job: str, **levels: float) -> ExperimentTests:
+    """Tests over the whole feed that need one aggregation of it; derived
+    tables go to a fresh run folder."""
+    return ExperimentTests(inf.samples(read_feed(spark, tables_dir)), workspace=Workspace.fresh(spark, job), **levels)
+
 
-    The narrow observation rows are written once: statistics, normality and
-    the rank tests each read them."""
+def _tests(spark: SparkSession, tables_dir: str, job: str, **levels: float) -> ExperimentTests:
+    """As :func:`_moment_tests`, with the narrow observation rows written once:
+    statistics, normality and the rank tests each read them."""
     ws = Workspace.fresh(spark, job)
     obs = ws.materialize(inf.samples(read_feed(spark, tables_dir)), "observations")
-    return ExperimentTests(obs, workspace=ws)
+    return ExperimentTests(obs, workspace=ws, **levels)
 
 
 # ------------------------------------------------------------------ feed metrics
@@ -92,7 +101,7 @@ def feed_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def variant_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Size, mean, variance, min and max of net revenue per variant."""
-    return _tests(spark, tables_dir, "variant_samples").stats
+    return _moment_tests(spark, tables_dir, "variant_samples").stats
 
 
 def shapiro_wilk(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -100,54 +109,54 @@ def shapiro_wilk(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _tests(spark, tables_dir, "shapiro_wilk").normality
 
 
-def welch_t(spark: SparkSession, tables_dir: str) -> DataFrame:
+def welch_t(spark: SparkSession, tables_dir: str, alpha: float = 0.05) -> DataFrame:
     """Welch t-test for every pair of variants."""
-    return _tests(spark, tables_dir, "welch_t").welch
+    return _moment_tests(spark, tables_dir, "welch_t", alpha=alpha).welch
 
 
-def mann_whitney(spark: SparkSession, tables_dir: str) -> DataFrame:
+def mann_whitney(spark: SparkSession, tables_dir: str, alpha: float = 0.05) -> DataFrame:
     """Mann-Whitney U test for every pair of variants."""
-    return _tests(spark, tables_dir, "mann_whitney").mann_whitney_all
+    return _tests(spark, tables_dir, "mann_whitney", alpha=alpha).mann_whitney_all
 
 
-def mean_diff_ci(spark: SparkSession, tables_dir: str) -> DataFrame:
+def mean_diff_ci(spark: SparkSession, tables_dir: str, confidence: float = 0.95) -> DataFrame:
     """Difference of means with its t interval for every pair of variants."""
-    return _tests(spark, tables_dir, "mean_diff_ci").interval
+    return _moment_tests(spark, tables_dir, "mean_diff_ci", confidence=confidence).interval
 
 
 def cohens_d(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cohen's d and its magnitude for every pair of variants."""
-    return _tests(spark, tables_dir, "cohens_d").effect
+    return _moment_tests(spark, tables_dir, "cohens_d").effect
 
 
-def anova(spark: SparkSession, tables_dir: str) -> DataFrame:
+def anova(spark: SparkSession, tables_dir: str, alpha: float = 0.05) -> DataFrame:
     """One-way ANOVA across the variants of each experiment."""
-    return _tests(spark, tables_dir, "anova").anova_all
+    return _moment_tests(spark, tables_dir, "anova", alpha=alpha).anova_all
 
 
-def kruskal_wallis(spark: SparkSession, tables_dir: str) -> DataFrame:
+def kruskal_wallis(spark: SparkSession, tables_dir: str, alpha: float = 0.05) -> DataFrame:
     """Kruskal-Wallis H test across the variants of each experiment."""
-    return _tests(spark, tables_dir, "kruskal_wallis").kruskal_all
+    return _tests(spark, tables_dir, "kruskal_wallis", alpha=alpha).kruskal_all
 
 
-def two_group_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
+def two_group_analysis(spark: SparkSession, tables_dir: str, alpha: float = 0.05, confidence: float = 0.95) -> DataFrame:
     """Main test of every two-variant experiment."""
-    return _tests(spark, tables_dir, "two_group_analysis").two_group
+    return _tests(spark, tables_dir, "two_group_analysis", alpha=alpha, confidence=confidence).two_group
 
 
-def multi_group_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
+def multi_group_analysis(spark: SparkSession, tables_dir: str, alpha: float = 0.05) -> DataFrame:
     """Omnibus test of every experiment with three or more variants."""
-    return _tests(spark, tables_dir, "multi_group_analysis").multi_group.drop("all_normal")
+    return _tests(spark, tables_dir, "multi_group_analysis", alpha=alpha).multi_group.drop("all_normal")
 
 
-def pairwise_posthoc(spark: SparkSession, tables_dir: str) -> DataFrame:
+def pairwise_posthoc(spark: SparkSession, tables_dir: str, alpha: float = 0.05) -> DataFrame:
     """Bonferroni-judged pairs after a significant omnibus test."""
-    return _tests(spark, tables_dir, "pairwise_posthoc").posthoc
+    return _tests(spark, tables_dir, "pairwise_posthoc", alpha=alpha).posthoc
 
 
-def hypothesis_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
+def hypothesis_tests(spark: SparkSession, tables_dir: str, alpha: float = 0.05, confidence: float = 0.95) -> DataFrame:
     """Main statistical result per experiment."""
-    return _tests(spark, tables_dir, "hypothesis_tests").hypothesis
+    return _tests(spark, tables_dir, "hypothesis_tests", alpha=alpha, confidence=confidence).hypothesis
 
 
 # ------------------------------------------------------------------ decisions
@@ -194,21 +203,69 @@ def _feed_reports(spark: SparkSession, tables_dir: str, job: str) -> FeedReports
     return FeedReports(analysis, default_run_time(feed))
 
 
-def _feed_run(spark: SparkSession, tables_dir: str) -> FeedRun:
+def _feed_run(spark: SparkSession, tables_dir: str, **settings) -> FeedRun:
     """Run the full feed pipeline into the shared folder's feed area."""
     return run_feed_pipeline(
-        spark, read_feed(spark, tables_dir), read_register(spark, tables_dir), f"{shared_dir(spark)}/variantlab/feed"
+        spark, read_feed(spark, tables_dir), read_register(spark, tables_dir), f"{shared_dir(spark)}/variantlab/feed", **settings
     )
 
 
-def analyze_experiments(spark: SparkSession, tables_dir: str) -> DataFrame:
+def analyze_experiments(
+    spark: SparkSession, tables_dir: str, alpha: float = 0.05, confidence: float = 0.95, run_time: str | None = None
+) -> DataFrame:
     """Flagship: validate, measure, test and decide for every feed experiment.
 
     Runs the full pipeline: writes the issues, metrics, normality, test,
     pair and decision tables, one Markdown report per experiment and one log
     row per analysed experiment, and returns the decision table read back.
+    ``run_time`` (ISO 8601) stands in the reports; by default it is the feed's
+    latest delivery.
     """
-    return _feed_run(spark, tables_dir).analysis.decisions
+    return _feed_run(spark, tables_dir, alpha=alpha, confidence=confidence, run_time=run_time).analysis.decisions
+
+
+def cashback_return(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Growth of every variant over its experiment's lowest-cashback variant,
+    and net revenue gained per extra real of cashback."""
+    feed = read_feed(spark, tables_dir)
+    return growth.cashback_return(FeedAnalysis(feed, workspace=Workspace.fresh(spark, "cashback_return")).summary)
+
+
+def sequential_tests(spark: SparkSession, tables_dir: str, alpha: float = 0.05) -> DataFrame:
+    """After each week of an experiment, whether its main test already allows
+    an early stop, with alpha spent over the weeks."""
+    ws = Workspace.fresh(spark, "sequential_tests")
+    return monitoring.sequential_tests(FeedAnalysis(read_feed(spark, tables_dir), workspace=ws).valid_feed, ws, alpha)
+
+
+def partner_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejections, recommendations, sales and net revenue of every partner over
+    the feed and the uploaded files."""
+    feed = FeedAnalysis(
+        read_feed(spark, tables_dir), read_register(spark, tables_dir), workspace=Workspace.fresh(spark, "scorecard-feed")
+    )
+    return scorecard.partner_scorecard(feed, _uploads(spark, tables_dir, "scorecard-uploads"))
+
+
+def current_reports(spark: SparkSession, tables_dir: str, cutoff: datetime = datetime(2025, 1, 1, tzinfo=timezone.utc)) -> DataFrame:
+    """Reports that stand after two runs that share a store: one over what was
+    delivered before ``cutoff``, then one over the experiments delivered since."""
+    feed, register = read_feed(spark, tables_dir), read_register(spark, tables_dir)
+    store = new_run_dir(spark, "current_reports")
+    since = feed.where(F.col("loaded_at") >= F.lit(cutoff)).select("experiment_id").distinct()
+    parts = {"1": feed.where(F.col("loaded_at") < F.lit(cutoff)), "2": feed.join(since, "experiment_id", "left_semi")}
+    runs = {run_id: run_feed_pipeline(spark, rows, register, store, run_id) for run_id, rows in parts.items()}
+    heads = [
+        run.reports.summary_header.select("experiment_id", "experiment_name", F.lit(run_id).alias("run_id")).join(
+            run.analysis.recommendations.select("experiment_id", "recommendation"), "experiment_id"
+        )
+        for run_id, run in runs.items()
+    ]
+    standing = stored_reports(spark, runs["2"].reports_root, register)
+    return standing.join(heads[0].unionByName(heads[1]), ["run_id", "experiment_id"]).select(
+        "slug", F.col("run_id").cast("int").alias("run"), "experiment_id", "experiment_name", "recommendation",
+        F.col("markdown").alias("report"),
+    )
 
 
 def experiment_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -409,3 +466,8 @@ def upload_variant_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def upload_hypothesis_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main statistical result of every valid uploaded file, keyed by path."""
     return _uploads(spark, tables_dir, "upload_hypothesis_tests").decider.tests.hypothesis
+
+
+def upload_metrics_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fourteen business metrics per analysed uploaded file and variant, with display text."""
+    return _uploads(spark, tables_dir, "upload_metrics_table").metrics

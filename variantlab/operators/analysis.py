@@ -73,14 +73,15 @@ class ExperimentTests:
     @cached_property
     def pair_moments(self) -> DataFrame:
         """Welch test, interval and effect size of every pair, in one table."""
-        pkeys = [*self.keys, *inf.PAIR_KEY]
-        welch = inf.welch_t(self.pairs, self.keys, self.alpha).select(
-            *pkeys, *[F.col(c).alias(f"welch_{c}") for c in ("statistic", "df", "p_value", "significant")]
-        )
-        both = welch.join(inf.mean_diff_ci(self.pairs, self.keys, self.confidence), pkeys).join(
-            inf.cohens_d(self.pairs, self.keys), pkeys
+        tested = inf.with_welch_t(self.pairs, self.alpha)
+        measured = inf.with_cohens_d(inf.with_mean_diff_ci(tested, self.confidence))
+        return self._keep(
+            measured.select(
+                *self.keys, *inf.PAIR_KEY, "n_groups", "welch_statistic", "welch_df", "welch_p_value", "welch_significant",
+                "mean_difference", "lower", "upper", "confidence_level", "d", "magnitude",
+            ),
+            "pair_moments",
         )
-        return self._keep(both, "pair_moments")
 
     @cached_property
     def welch(self) -> DataFrame:
@@ -130,26 +131,17 @@ class ExperimentTests:
     @cached_property
     def two_group(self) -> DataFrame:
         pkeys = [*self.keys, *inf.PAIR_KEY]
-        two = self.pairs.where(F.col("n_groups") == 2).select(*pkeys).join(self.normal_flags, self.keys)
+        two = self.pair_moments.where(F.col("n_groups") == 2).join(self.normal_flags, self.keys)
         rank_pairs = two.where(~F.col("all_normal"))
         mw = self.mann_whitney_for(rank_pairs, "two_group_mann_whitney").select(
             *pkeys, *[F.col(c).alias(f"mw_{c}") for c in ("statistic", "p_value", "significant")]
         )
-        welch = self.welch.select(
-            *pkeys, *[F.col(c).alias(f"w_{c}") for c in ("statistic", "p_value", "significant")]
-        )
         normal = F.col("all_normal")
-        joined = two.join(welch, pkeys).join(mw, pkeys, "left")
-        out = (
-            joined.select(
-                *pkeys,
-                F.when(normal, F.lit(inf.WELCH)).otherwise(F.lit(inf.MANN_WHITNEY)).alias("method"),
-                F.when(normal, F.col("w_statistic")).otherwise(F.col("mw_statistic")).alias("statistic"),
-                F.when(normal, F.col("w_p_value")).otherwise(F.col("mw_p_value")).alias("p_value"),
-                F.when(normal, F.col("w_significant")).otherwise(F.col("mw_significant")).alias("significant"),
-            )
-            .join(self.interval, pkeys)
-            .join(self.effect, pkeys)
+        out = two.join(mw, pkeys, "left").select(
+            *pkeys,
+            F.when(normal, F.lit(inf.WELCH)).otherwise(F.lit(inf.MANN_WHITNEY)).alias("method"),
+            *[F.when(normal, F.col(f"welch_{c}")).otherwise(F.col(f"mw_{c}")).alias(c) for c in ("statistic", "p_value", "significant")],
+            "mean_difference", "lower", "upper", "confidence_level", "d", "magnitude",
         )
         return self._keep(out, "two_group")
 
@@ -192,32 +184,27 @@ class ExperimentTests:
     @cached_property
     def posthoc(self) -> DataFrame:
         pkeys = [*self.keys, *inf.PAIR_KEY]
-        gated = self.multi_group.where(F.col("significant")).select(*self.keys, "all_normal", "n_groups")
-        pairs = self.pairs.select(*pkeys).join(gated, self.keys)
+        gated = self.multi_group.where(F.col("significant")).select(*self.keys, "all_normal")
+        pairs = self.pair_moments.join(gated, self.keys)
         rank_pairs = pairs.where(~F.col("all_normal"))
         mw = self.mann_whitney_for(rank_pairs, "posthoc_mann_whitney").select(
             *pkeys, F.col("statistic").alias("mw_statistic"), F.col("p_value").alias("mw_p_value")
         )
-        welch = self.welch.select(
-            *pkeys, F.col("statistic").alias("w_statistic"), F.col("p_value").alias("w_p_value")
-        )
         normal = F.col("all_normal")
         k = F.col("n_groups")
         adjusted = F.lit(self.alpha) / (k * (k - 1) / 2.0)
-        p = F.when(normal, F.col("w_p_value")).otherwise(F.col("mw_p_value"))
+        p = F.when(normal, F.col("welch_p_value")).otherwise(F.col("mw_p_value"))
         out = (
-            pairs.join(welch, pkeys)
-            .join(mw, pkeys, "left")
+            pairs.join(mw, pkeys, "left")
             .select(
                 *pkeys,
                 F.when(normal, F.lit(inf.WELCH)).otherwise(F.lit(inf.MANN_WHITNEY)).alias("method"),
-                F.when(normal, F.col("w_statistic")).otherwise(F.col("mw_statistic")).alias("statistic"),
+                F.when(normal, F.col("welch_statistic")).otherwise(F.col("mw_statistic")).alias("statistic"),
                 p.alias("p_value"),
                 F.coalesce(p < adjusted, F.lit(False)).alias("significant"),
                 round_half_even(adjusted, 4).alias("adjusted_alpha"),
+                "d", "magnitude", "mean_difference", "lower", "upper", "confidence_level",
             )
-            .join(self.effect, pkeys)
-            .join(self.interval, pkeys)
         )
         return self._keep(out, "posthoc")
 

@@ -225,41 +225,37 @@ def all_normal(normality: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
 # ---------------------------------------------------------------- pairs, moment based
 
 
-def welch_t(pairs: DataFrame, keys: Sequence[str] = KEY, alpha: float = 0.05) -> DataFrame:
+def with_welch_t(pairs: DataFrame, alpha: float = 0.05) -> DataFrame:
+    """Add Welch's t-test: welch_statistic, _df, _p_value and _significant."""
     u = F.col("var_a") / F.col("n_a")
     w = F.col("var_b") / F.col("n_b")
     defined = (F.col("n_a") >= 2) & (F.col("n_b") >= 2) & ((u + w) > 0)
     t = (F.col("mean_a") - F.col("mean_b")) / F.sqrt(u + w)
     df = (u + w) * (u + w) / (u * u / (F.col("n_a") - 1) + w * w / (F.col("n_b") - 1))
-    out = pairs.select(
-        *keys, *PAIR_KEY,
-        F.when(defined, t).alias("statistic"),
-        F.when(defined, df).alias("df"),
-    )
-    return out.withColumn("p_value", t_two_sided_p(F.col("statistic"), F.col("df"))).withColumn(
-        "significant", F.coalesce(F.col("p_value") < alpha, F.lit(False))
+    out = pairs.withColumns({"welch_statistic": F.when(defined, t), "welch_df": F.when(defined, df)})
+    return out.withColumn("welch_p_value", t_two_sided_p(F.col("welch_statistic"), F.col("welch_df"))).withColumn(
+        "welch_significant", F.coalesce(F.col("welch_p_value") < alpha, F.lit(False))
     )
 
 
-def mean_diff_ci(pairs: DataFrame, keys: Sequence[str] = KEY, confidence: float = 0.95) -> DataFrame:
-    """mean_a - mean_b with a t interval: unpooled standard error, pooled
+def with_mean_diff_ci(pairs: DataFrame, confidence: float = 0.95) -> DataFrame:
+    """Add mean_a - mean_b with a t interval: unpooled standard error, pooled
     degrees of freedom, not adjusted for multiple pairs; 2 decimals."""
     diff = F.col("mean_a") - F.col("mean_b")
     se = F.sqrt(F.col("var_a") / F.col("n_a") + F.col("var_b") / F.col("n_b"))
     dof = (F.col("n_a") + F.col("n_b") - 2).cast("double")
     defined = (F.col("n_a") >= 2) & (F.col("n_b") >= 2)
-    base = pairs.select(*keys, *PAIR_KEY, diff.alias("_diff"), se.alias("_se"), defined.alias("_ok"), dof.alias("_dof"))
+    base = pairs.withColumns({"_diff": diff, "_se": se, "_dof": F.when(defined, dof)})
     # The quantile depends only on the degrees of freedom: solve it once per
     # distinct value (a table bounded by the largest pair size), not per pair.
     quantiles = (
-        base.where(F.col("_ok"))
+        base.where(F.col("_dof").isNotNull())
         .select("_dof")
         .distinct()
         .withColumn("_q", t_quantile(F.lit((1.0 + confidence) / 2.0), F.col("_dof")))
     )
-    base = base.join(quantiles, "_dof", "left").withColumn("_q", F.when(F.col("_ok"), F.col("_q")))
-    return base.select(
-        *keys, *PAIR_KEY,
+    return base.join(quantiles, "_dof", "left").select(
+        *pairs.columns,
         round_half_even(F.col("_diff"), 2).alias("mean_difference"),
         round_half_even(F.col("_diff") - F.col("_q") * F.col("_se"), 2).alias("lower"),
         round_half_even(F.col("_diff") + F.col("_q") * F.col("_se"), 2).alias("upper"),
@@ -276,8 +272,8 @@ def magnitude(abs_d: Column) -> Column:
     )
 
 
-def cohens_d(pairs: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
-    """Pooled-deviation effect size, 4 decimals; magnitude on the unrounded d."""
+def with_cohens_d(pairs: DataFrame) -> DataFrame:
+    """Add d and magnitude: pooled-deviation effect size, 4 decimals; magnitude on the unrounded d."""
     dof = F.col("n_a") + F.col("n_b") - 2
     pooled = F.sqrt(((F.col("n_a") - 1) * F.col("var_a") + (F.col("n_b") - 1) * F.col("var_b")) / dof)
     raw = (
@@ -285,9 +281,8 @@ def cohens_d(pairs: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
         .when(pooled == 0, F.lit(0.0))
         .otherwise((F.col("mean_a") - F.col("mean_b")) / pooled)
     )
-    base = pairs.select(*keys, *PAIR_KEY, raw.alias("_d"))
-    return base.select(
-        *keys, *PAIR_KEY,
+    return pairs.withColumn("_d", raw).select(
+        *pairs.columns,
         round_half_even(F.col("_d"), 4).alias("d"),
         magnitude(F.abs(F.col("_d"))).alias("magnitude"),
     )

@@ -94,9 +94,9 @@ def experiment_summary(
     )
 
 
-def metrics_table(summary: DataFrame, per_buyer: DataFrame, rates: DataFrame) -> DataFrame:
-    """Long form: one row per experiment, variant and metric."""
-    keys = [KEY, "user_group"]
+def metrics_table(summary: DataFrame, per_buyer: DataFrame, rates: DataFrame, key: str = KEY) -> DataFrame:
+    """Long form: one row per experiment (or file), variant and metric."""
+    keys = [key, "user_group"]
     wide = summary.join(per_buyer, keys).join(rates, keys)
     stack = F.inline(
         F.array(

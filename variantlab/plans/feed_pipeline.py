@@ -157,9 +157,10 @@ def run_feed_pipeline(
     return run
 
 
-def current_reports(spark: SparkSession, reports_root: str) -> DataFrame:
+def current_reports(spark: SparkSession, reports_root: str, register: DataFrame | None = None) -> DataFrame:
     """The Markdown document that stands for every slug: that of the latest run
-    and, where experiments of a run share a slug, of the highest id."""
+    and, where experiments of a run share a slug, of the one registered last
+    (with the highest id, if that is the same)."""
     paths = finished_attempts(spark, f"{reports_root}/run_id=*")
     docs = spark.read.option("basePath", reports_root).text(paths, wholetext=True).select(
         F.col("value").alias("markdown"),
@@ -169,8 +170,17 @@ def current_reports(spark: SparkSession, reports_root: str) -> DataFrame:
         F.col("_metadata.file_modification_time").alias("written_at"),
     )
     written_at = F.max("written_at").over(Window.partitionBy("run_id"))
-    latest = Window.partitionBy("slug").orderBy(F.col("run_at").desc(), F.col("run_id").desc(), F.col("experiment_id").desc())
-    return docs.withColumn("run_at", written_at).withColumn("_r", F.row_number().over(latest)).where("_r = 1").drop("_r", "run_at")
+    docs = docs.withColumn("run_at", written_at)
+    if register is None:
+        docs = docs.withColumn("registered_at", F.lit(None).cast("timestamp"))
+    else:
+        docs = docs.join(register.select("experiment_id", "registered_at"), "experiment_id", "left")
+    # The documents themselves are joined last, not sorted.
+    newest = F.max_by(F.struct("run_id", "experiment_id"), F.struct("run_at", "run_id", "registered_at", "experiment_id"))
+    standing = docs.groupBy("slug").agg(newest.alias("newest")).select("slug", "newest.*")
+    return docs.join(standing, ["slug", "run_id", "experiment_id"], "left_semi").select(
+        "markdown", "slug", "experiment_id", "run_id", "written_at"
+    )
 
 
 def read_log(spark: SparkSession, log_root: str) -> DataFrame:

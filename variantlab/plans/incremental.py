@@ -56,9 +56,7 @@ class IncrementalSummary:
             return False
         versions = self._committed_versions()
         version = (max(v for v, _, _, _ in versions) + 1) if versions else 1
-        micros = F.unix_micros(F.col("loaded_at"))
-        rows = feed.where((micros >= window[0]) & (micros < window[1]))
-        update = partial_state(rows)
+        update = partial_state(loaded_between(feed, *window))
         current = self.state()
         merged = update if current is None else merge_states(current, update)
         path = f"{self.state_root}/v={version}__{window[0]}__{window[1]}/attempt-{uuid.uuid4().hex}"
@@ -72,6 +70,13 @@ class IncrementalSummary:
         return summary_from_state(state)
 
 
+def loaded_between(feed: DataFrame, start: int, end: int) -> DataFrame:
+    """Rows with start <= loaded_at < end, in microseconds since the epoch.  The
+    bounds are timestamps, so the scan skips files and row groups outside."""
+    low, high = (F.timestamp_micros(F.lit(t)) for t in (start, end))
+    return feed.where((F.col("loaded_at") >= low) & (F.col("loaded_at") < high))
+
+
 def load_windows(feed: DataFrame, n_windows: int) -> list[tuple[int, int]]:
     """Split the feed's loaded_at range into ``n_windows`` equal time windows
     (microseconds since the epoch) covering every row once; only the two
