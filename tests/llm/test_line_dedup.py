@@ -51,3 +51,10 @@ def test_documents_keep_their_other_lines(make_docs):
     rows = sorted(((r.doc_id or 9, r.text, r.n_chars) for r in kept.collect()), key=str)
     assert rows == [(1, texts[0], 34), (2, "\nnew", 4), (3, None, None), (9, "", 0), (9, "", 0)]
     assert repeated_lines(make_docs([])).count() == 0
+
+
+def test_documents_that_share_an_id_lose_only_their_own_lines(make_docs):
+    texts = ["only here, once\nsaid twice", "said twice\nonly there, once"]
+    for ids in ([None, None], [5, 5]):
+        kept = {r.text for r in drop_repeated_lines(make_docs(texts, ids=ids)).collect()}
+        assert kept == {"only here, once", texts[1]}

@@ -35,10 +35,15 @@ COARSE, FINE = 4, 16
 _LAST_ID = (1 << 63) - 1
 
 
+def _document() -> list[Column]:
+    """What tells documents apart, also those that share an id or have none."""
+    return [F.coalesce("doc_id", F.lit(_LAST_ID)).alias("doc"), F.xxhash64("text").alias("text_hash")]
+
+
 def _lines(docs: DataFrame) -> DataFrame:
-    """doc, line_no and line of every line that has words."""
-    split = docs.select(F.coalesce("doc_id", F.lit(_LAST_ID)).alias("doc"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return split.where(F.col("line").rlike(WORD))
+    """doc, text_hash, line_no and line of every line that has words."""
+    texts = docs.select(*_document(), "text")
+    return texts.select("doc", "text_hash", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).where(F.col("line").rlike(WORD))
 
 
 def _identity(line: Column) -> list[Column]:
@@ -124,9 +129,10 @@ def _named(doc: str) -> Column:
     return F.when(F.col(doc) != _LAST_ID, F.col(doc))
 
 
-def repeated_lines(docs: DataFrame, min_chars: int = 20) -> DataFrame:
-    """Every line that an earlier one repeats: doc_id, line_no (from 0), the
-    earlier line's document and number (of_doc_id, of_line) and edits (0 or 1)."""
+def _repeats(docs: DataFrame, min_chars: int) -> DataFrame:
+    """Every line that an earlier one repeats, by doc, text_hash and line_no,
+    with the place of its first equal line (first_doc, first_line), that of an
+    earlier line one edit away (of_doc, of_line) and whether it ``is_first``."""
     lines = _lines(docs)
     parts = F.when(F.length("line") >= min_chars, F.array(*(_outside(F.col("line"), F.length("line"), F.lit(r), COARSE) for r in range(2 * COARSE)))).otherwise(F.array())
     marked = lines.select("doc", "line_no", *_identity(F.col("line")), parts.alias("parts"))
@@ -139,17 +145,23 @@ def repeated_lines(docs: DataFrame, min_chars: int = 20) -> DataFrame:
     near = _near_lines(docs, firsts)
     known = firsts.select("h", "g", F.col("doc").alias("first_doc"), F.col("line_no").alias("first_line")).join(near, ["h", "g"], "left")
     is_first = (F.col("doc") == F.col("first_doc")) & (F.col("line_no") == F.col("first_line"))
-    found = (
-        lines.select("doc", "line_no", *_identity(F.col("line")))
+    return (
+        lines.select("doc", "text_hash", "line_no", *_identity(F.col("line")))
         .join(known, ["h", "g"])
         .where(~is_first | F.col("of_doc").isNotNull())
+        .withColumn("is_first", is_first)
     )
-    return found.select(
+
+
+def repeated_lines(docs: DataFrame, min_chars: int = 20) -> DataFrame:
+    """Every line that an earlier one repeats: doc_id, line_no (from 0), the
+    earlier line's document and number (of_doc_id, of_line) and edits (0 or 1)."""
+    return _repeats(docs, min_chars).select(
         _named("doc").alias("doc_id"),
         "line_no",
-        F.when(is_first, _named("of_doc")).otherwise(_named("first_doc")).alias("of_doc_id"),
-        F.when(is_first, F.col("of_line")).otherwise(F.col("first_line")).alias("of_line"),
-        is_first.cast("int").alias("edits"),
+        F.when(F.col("is_first"), _named("of_doc")).otherwise(_named("first_doc")).alias("of_doc_id"),
+        F.when(F.col("is_first"), F.col("of_line")).otherwise(F.col("first_line")).alias("of_line"),
+        F.col("is_first").cast("int").alias("edits"),
     )
 
 
@@ -159,9 +171,11 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 20) -> DataFrame:
     ``n_chars`` follows the text.  A document that only repeats others ends
     with an empty text.
     """
-    gone = repeated_lines(docs, min_chars).groupBy("doc_id").agg(F.collect_set("line_no").alias("_gone"))
+    # At most one number for each line of a text, whatever the ids.
+    gone = _repeats(docs, min_chars).groupBy("doc", "text_hash").agg(F.collect_set("line_no").alias("_gone"))
     kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_gone", i))
-    joined = docs.join(gone.withColumnRenamed("doc_id", "_id"), docs["doc_id"].eqNullSafe(F.col("_id")), "left")
+    doc, text_hash = _document()
+    joined = docs.join(gone.select(F.col("doc").alias("_doc"), F.col("text_hash").alias("_text"), "_gone"), (doc == F.col("_doc")) & (text_hash == F.col("_text")), "left")
     text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
     cleaned = joined.withColumn("text", text)
     if "n_chars" in docs.columns:
