@@ -174,10 +174,10 @@ def mix(docs: DataFrame, **options) -> DataFrame:
     Rows that agree in id, source and text come out together as often as all
     of them are taken.
     """
-    taken = mixed_units(docs, **options).select("key", (F.col("copies") * F.col("n") + F.col("extra")).alias("taken"))
+    taken = mixed_units(docs, **options).select(F.col("key").alias("_key"), (F.col("copies") * F.col("n") + F.col("extra")).alias("_taken"))
     keyed = docs.withColumn("_key", F.xxhash64("doc_id", "source", "text")).dropDuplicates(["_key"])
     return (
-        keyed.join(taken.where("taken > 0").withColumnRenamed("key", "_key"), "_key")
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("taken"))))
+        keyed.join(taken.where("_taken > 0"), "_key")
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_taken"))))
         .select(docs.columns)
     )
