@@ -7,8 +7,9 @@ import math
 import tempfile
 import uuid
 
+from variantlab.operators.mergeable import partial_state
 from variantlab.operators.metrics import variant_summary
-from variantlab.plans.incremental import IncrementalSummary, load_windows
+from variantlab.plans.incremental import IncrementalSummary, load_windows, loaded_between
 from variantlab.sources.tables import read_feed
 
 
@@ -32,3 +33,16 @@ def test_merge_any_order_equals_full_summary(spark, odd):
                 assert math.isclose(got[k][col], value, rel_tol=1e-9, abs_tol=1e-9), (k, col)
             else:
                 assert got[k][col] == value, (k, col)
+
+
+def test_a_window_merged_twice_at_once_counts_once(spark, tiny):
+    feed = read_feed(spark, tiny)
+    root = f"{tempfile.gettempdir()}/variantlab-incremental-{uuid.uuid4().hex}"
+    store = IncrementalSummary(spark, root)
+    (start, end), other = load_windows(feed, 2)
+    store.merge(feed, start, end)
+    store.merge(feed, *other)
+    once = sorted(store.summary().collect(), key=str)
+    partial_state(loaded_between(feed, start, end)).write.parquet(f"{root}/window={start}_{end}/attempt=of-another-run")
+    assert store.merged_windows() == {(start, end), other}
+    assert [r[:3] for r in sorted(store.summary().collect(), key=str)] == [r[:3] for r in once]

@@ -64,3 +64,17 @@ def test_stream_restart_counts_each_row_once(spark, tiny):
                 assert math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9), (k, col)
             else:
                 assert a == b, (k, col)
+
+
+def test_a_batch_reads_the_rows_of_its_experiments(spark, tiny):
+    feed = read_feed(spark, tiny)
+    few = sorted(r[0] for r in feed.select("experiment_id").distinct().collect())[:2]
+    root = _scratch("arrivals")
+    fs.store_arrivals(feed, root, 0)
+    arrived = fs.store_arrivals(feed.where(F.col("experiment_id").isin(few)).limit(50), root, 1)
+    touched = [r[0] for r in spark.read.parquet(arrived).select("experiment_id").distinct().collect()]
+    rows = fs.rows_of_touched(spark, root, arrived)
+    assert set(rows.columns) == set(feed.columns)
+    assert rows.count() == feed.where(F.col("experiment_id").isin(touched)).count() + spark.read.parquet(arrived).count()
+    scans = [line for line in rows._jdf.queryExecution().executedPlan().toString().split("\n") if "batch_id" in line and "PartitionFilters" in line]
+    assert scans and all("bucket" in line.split("PartitionFilters")[1].split("PushedFilters")[0] for line in scans)

@@ -407,13 +407,13 @@ def check_not_empty(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Registered experiments without data rows (uploaded file or feed)."""
     register = read_register(spark, tables_dir)
     checks = UploadChecks(read_uploads(spark, tables_dir))
-    file_rows = checks.row_counts.withColumnRenamed("path", "source_path")
-    feed_rows = read_feed(spark, tables_dir).groupBy("experiment_id").agg(F.count(F.lit(1)).alias("feed_rows"))
-    joined = register.join(file_rows, "source_path", "left").join(feed_rows, "experiment_id", "left")
-    n = F.when(F.col("source_path").isNotNull(), F.coalesce(F.col("n_rows"), F.lit(0))).otherwise(
-        F.coalesce(F.col("feed_rows"), F.lit(0))
-    ).cast("bigint")
-    return joined.select("experiment_id", n.alias("n_rows"), (n == 0).alias("is_empty"))
+    file_rows = checks.row_counts.select(F.col("path").alias("source_path"), "n_rows")
+    feed_rows = read_feed(spark, tables_dir).groupBy("experiment_id").agg(F.count("*").alias("n_rows"))
+    uploaded = register.where("source_path IS NOT NULL").join(file_rows, "source_path", "left")
+    fed = register.where("source_path IS NULL").join(feed_rows, "experiment_id", "left")
+    n_rows = F.coalesce("n_rows", F.lit(0)).cast("bigint")
+    counted = uploaded.select("experiment_id", n_rows.alias("n_rows")).unionByName(fed.select("experiment_id", n_rows.alias("n_rows")))
+    return counted.withColumn("is_empty", F.col("n_rows") == 0)
 
 
 def prepare_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,17 +1,16 @@
 """Mergeable per-variant state: the variant summary built up load by load.
 
 For each measure the state keeps the count of values, their exact decimal
-sum, their mean and the sum of squared deviations (M2).  Two states combine
-with Chan et al.'s pairwise update, so any split of the rows into loads,
-merged in any order, gives the summary of all rows (up to floating-point
-rounding of the deviations).
+sum, their mean and the sum of squared deviations (M2).  States of the same key
+add up, so any split of the rows into loads, in any order, gives the summary of
+all rows (up to floating-point rounding of the deviations).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from variantlab.operators.metrics import SUMMARY_MEASURES, net_revenue
@@ -34,39 +33,23 @@ def partial_state(rows: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
     return src.groupBy(*keys).agg(*aggs)
 
 
-def _merge_measure(name: str) -> list[Column]:
-    n1, n2 = F.coalesce(F.col(f"a.n_{name}"), F.lit(0)), F.coalesce(F.col(f"b.n_{name}"), F.lit(0))
-    n = n1 + n2
-    m1, m2 = F.col(f"a.mean_{name}"), F.col(f"b.mean_{name}")
-    delta = m2 - m1
-    mean = F.when(n1 == 0, m2).when(n2 == 0, m1).otherwise(m1 + delta * n2 / n)
-    m2_ = (
-        F.when(n1 == 0, F.col(f"b.m2_{name}"))
-        .when(n2 == 0, F.col(f"a.m2_{name}"))
-        .otherwise(F.col(f"a.m2_{name}") + F.col(f"b.m2_{name}") + delta * delta * n1 * n2 / n)
-    )
-    s1, s2 = F.col(f"a.sum_{name}"), F.col(f"b.sum_{name}")
-    total = F.when(s1.isNull(), s2).when(s2.isNull(), s1).otherwise(s1 + s2)
-    return [n.alias(f"n_{name}"), total.alias(f"sum_{name}"), mean.alias(f"mean_{name}"), m2_.alias(f"m2_{name}")]
-
-
-def merge_states(current: DataFrame, update: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
-    """Combine two states key by key (a full outer join on the keys)."""
+def combined_state(states: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
+    """One state per key from the states of any number of loads."""
     keys = list(keys)
-    cols = []
+    same = Window.partitionBy(*keys)
+    # Deviations from a load's mean, moved to the mean of all loads.
+    moved, aggs = {}, []
     for name, _ in SUMMARY_MEASURES:
-        cols += _merge_measure(name)
-    joined = current.alias("a").join(update.alias("b"), keys, "full_outer")
-    merged = joined.select(*keys, *cols)
-    # Keep the decimal types of the stored state stable across merges.
-    return merged.select(
-        *keys,
-        *[
-            F.col(c).cast(current.schema[c].dataType) if c.startswith("sum_") else F.col(c)
-            for c in merged.columns
-            if c not in keys
-        ],
-    )
+        n, mean, m2, total = (F.col(f"{part}_{name}") for part in ("n", "mean", "m2", "sum"))
+        off = mean - F.try_divide(F.sum(n * mean).over(same), F.sum(n).over(same))
+        moved[f"m2_{name}"] = m2 + n * off * off
+        aggs += [
+            F.sum(n).alias(f"n_{name}"),
+            F.sum(total).cast(states.schema[f"sum_{name}"].dataType).alias(f"sum_{name}"),
+            F.try_divide(F.sum(n * mean), F.sum(n)).alias(f"mean_{name}"),
+            F.sum(m2).alias(f"m2_{name}"),
+        ]
+    return states.withColumns(moved).groupBy(*keys).agg(*aggs)
 
 
 def summary_from_state(state: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:

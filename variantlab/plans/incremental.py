@@ -1,23 +1,23 @@
 """Incremental variant summary: merge loads of feed rows into stored state.
 
-Each merge of a load window ``[start, end)`` (on ``loaded_at``) writes a new
-version of the state table; the version folder's name records the window,
-so the set of merged windows is known from the folder listing alone.  A
-window that is already merged is skipped, so re-running a load never counts
-its rows twice.  Versions are never overwritten; the latest one is read.
+Each merge of a load window ``[start, end)`` (on ``loaded_at``) stores the state
+of that window's rows in a folder of its own, named by the window; reading the
+summary adds the windows up.  A merge thus touches nothing but its own rows, and
+merges may run at the same time.  A window that is already merged is skipped,
+and counts once even if two runs merge it at once.
 """
 
 from __future__ import annotations
 
 import re
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from variantlab.operators.mergeable import merge_states, partial_state, summary_from_state
+from variantlab.operators.mergeable import combined_state, partial_state, summary_from_state
+from variantlab.sources.workspace import finished_attempts, write_once
 
-_VERSION = re.compile(r"/v=(\d+)__(\d+)__(\d+)/attempt-[0-9a-f]+$")
+_WINDOW = re.compile(r"/window=(-?\d+)_(-?\d+)/attempt=")
 
 
 class IncrementalSummary:
@@ -25,28 +25,16 @@ class IncrementalSummary:
         self.spark = spark
         self.state_root = state_root.rstrip("/")
 
-    def _committed_versions(self) -> list[tuple[int, int, int, str]]:
-        jvm = self.spark.sparkContext._jvm
-        pattern = jvm.org.apache.hadoop.fs.Path(f"{self.state_root}/v=*/attempt-*/_SUCCESS")
-        fs = pattern.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        found = []
-        for status in fs.globStatus(pattern) or []:
-            folder = str(status.getPath().getParent().toString())
-            m = _VERSION.search(folder)
-            if m:
-                found.append((int(m.group(1)), int(m.group(2)), int(m.group(3)), folder))
-        return sorted(found)
+    def _stored(self) -> list[str]:
+        return finished_attempts(self.spark, f"{self.state_root}/window=*")
 
     def merged_windows(self) -> set[tuple[int, int]]:
-        return {(start, end) for _, start, end, _ in self._committed_versions()}
+        found = (_WINDOW.search(path) for path in self._stored())
+        return {(int(m.group(1)), int(m.group(2))) for m in found if m}
 
     def state(self) -> DataFrame | None:
-        versions = self._committed_versions()
-        if not versions:
-            return None
-        latest = max(v for v, _, _, _ in versions)
-        path = sorted(p for v, _, _, p in versions if v == latest)[0]
-        return self.spark.read.parquet(path)
+        stored = self._stored()
+        return combined_state(self.spark.read.parquet(*stored)) if stored else None
 
     def merge(self, feed: DataFrame, start: int, end: int) -> bool:
         """Merge the rows with start <= loaded_at < end, bounds in microseconds
@@ -54,13 +42,7 @@ class IncrementalSummary:
         window = (int(start), int(end))
         if window in self.merged_windows():
             return False
-        versions = self._committed_versions()
-        version = (max(v for v, _, _, _ in versions) + 1) if versions else 1
-        update = partial_state(loaded_between(feed, *window))
-        current = self.state()
-        merged = update if current is None else merge_states(current, update)
-        path = f"{self.state_root}/v={version}__{window[0]}__{window[1]}/attempt-{uuid.uuid4().hex}"
-        merged.write.mode("errorifexists").parquet(path)
+        write_once(self.spark, partial_state(loaded_between(feed, *window)), f"{self.state_root}/window={window[0]}_{window[1]}")
         return True
 
     def summary(self) -> DataFrame:

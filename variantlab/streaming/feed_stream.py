@@ -22,6 +22,8 @@ FEED_SCHEMA = (
     "commission decimal(18,2), cashback decimal(18,2), total_sales decimal(18,2), loaded_at timestamp"
 )
 SUMMARY_KEY = ["experiment_id", "user_group"]
+# Folders that the stored rows of each batch are spread over, by experiment.
+EXPERIMENT_BUCKETS = 64
 
 
 def _read_batches(spark: SparkSession, root: str) -> DataFrame:
@@ -78,6 +80,21 @@ def current_variant_summary(spark: SparkSession, sink_dir: str) -> DataFrame:
     return rows.select(*out)
 
 
+def store_arrivals(batch: DataFrame, feed_root: str, batch_id: int) -> str:
+    """Store a micro-batch's rows by bucket of experiments; returns its folder."""
+    bucket = F.pmod(F.xxhash64("experiment_id"), F.lit(EXPERIMENT_BUCKETS)).cast("int")
+    return write_once(batch.sparkSession, batch.withColumn("bucket", bucket), f"{feed_root}/batch_id={batch_id}", partition_by=["bucket"])
+
+
+def rows_of_touched(spark: SparkSession, feed_root: str, arrived: str) -> DataFrame:
+    """All stored rows of the experiments that have rows in ``arrived``, read
+    from the buckets of these experiments only."""
+    touched = spark.read.parquet(arrived).select("bucket", "experiment_id").distinct()
+    buckets = [r.bucket for r in touched.select("bucket").distinct().collect()]
+    stored = _read_batches(spark, feed_root).where(F.col("bucket").isin(buckets))
+    return stored.join(touched, ["bucket", "experiment_id"], "left_semi").drop("batch_id", "bucket")
+
+
 def start_decisions(
     spark: SparkSession, landing_dir: str, checkpoint_dir: str, out_root: str, register: DataFrame | None = None,
     files_per_batch: int = 1, available_now: bool = True,
@@ -97,10 +114,8 @@ def start_decisions(
         decided = f"{out_root}/decisions/batch_id={batch_id}"
         if finished_attempts(session, decided):
             return
-        arrived = write_once(session, batch, f"{out_root}/feed/batch_id={batch_id}")
-        stored = _read_batches(session, f"{out_root}/feed").drop("batch_id")
-        touched = session.read.parquet(arrived).select("experiment_id").distinct()
-        affected = stored.join(touched, "experiment_id", "left_semi")
+        arrived = store_arrivals(batch, f"{out_root}/feed", batch_id)
+        affected = rows_of_touched(session, f"{out_root}/feed", arrived)
         ws = Workspace(session, f"{out_root}/work/batch_id={batch_id}")
         decisions = FeedAnalysis(affected, register, workspace=ws).decisions
         write_once(session, decisions, decided)
