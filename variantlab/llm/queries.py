@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from variantlab.llm import decontamination, fingerprints, line_dedup, mixing, passages, quality, simhash, toxicity
+from variantlab.llm import decontamination, fingerprints, line_dedup, mixing, passages, phrases, quality, quality_rules, simhash, toxicity
 from variantlab.llm import token_counts as tokens
 from variantlab.llm.common import fold
 from variantlab.sources.tables import read_table
@@ -82,3 +82,15 @@ def passage_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of every document a mix of 1.5 times the corpus takes."""
     return mixing.mix_report(read_table(spark, tables_dir, "documents"))
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words most keep company."""
+    return phrases.collocations(read_table(spark, tables_dir, "documents"))
+
+
+def rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the quality rules count in every document, and whether it passes."""
+    columns = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    judged = quality_rules.judged(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return judged.select("doc_id", *(f"quality.{c}" for c in columns))
