@@ -1,5 +1,9 @@
 """Phrases whose words keep company more often than chance has it.
 
+Words are counted first.  No phrase can be frequent if one of its words is not,
+so a bitmap of fixed size keeps most rare words out of what follows; a rare word
+that slips through costs work and changes nothing.
+
 Every window of words is counted by weighted acyclic automata.  A task reads
 its share of the texts in shards of bounded size; each shard's windows are
 sorted and become transducers, which read a window word by word and end on its
@@ -33,11 +37,16 @@ from pyspark.sql import functions as F
 from variantlab.llm.common import written
 
 LONGEST = 5
-SHARD_WORDS = 2_000_000
-CHUNK_BYTES = 4 << 20
+SHARD_WORDS = 1_000_000
+CHUNK_BYTES = 2 << 20
 # Text behind one range of prefixes, on average.
 RANGE_BYTES = 16 << 20
 
+# Bits that say which words may be frequent, in maps of 2^15 as Spark builds them.
+FILTER_BITS = 1 << 24
+MAP_BITS = 1 << 15
+SEED = 42
+
 # Bytes after folding: A-Z in lower case, a tab as a space, and the characters
 # that end a piece as 0xFF, which UTF-8 never uses.
 _BREAK = 0xFF
@@ -145,7 +154,7 @@ def summed(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def _hashed(words: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+    return np.fromiter((xxhash.xxh64_intdigest(w, SEED) for w in words), np.uint64, len(words))
 
 
 def _range_of(hashes: np.ndarray, n_ranges: int) -> np.ndarray:
@@ -173,15 +182,16 @@ def range_numbers(phrases: list[list[bytes]], n_ranges: int) -> list[int]:
     return numbers.tolist()
 
 
-def shard_transducers(ids: np.ndarray, words: list[bytes], n_ranges: int) -> Iterator[tuple[int, bytes]]:
+def shard_transducers(ids: np.ndarray, words: list[bytes], may_be_frequent: np.ndarray, n_ranges: int) -> Iterator[tuple[int, bytes]]:
     """(range number, transducer) of one shard: ``ids`` numbers its words from 1,
-    0 stands between pieces."""
+    0 stands between pieces.  Rare words end a piece too."""
+    hashes = _hashed(words)
+    ids = ids * np.append(False, may_be_frequent[hashes % np.uint64(FILTER_BITS)])[ids]
     padded = np.append(ids, np.zeros(LONGEST, ids.dtype))
     windows = np.stack([padded[i : i + len(ids)] for i in range(LONGEST)], axis=1)
     for i in range(1, LONGEST):
         windows[:, i] *= windows[:, i - 1] != 0
     windows = windows[windows[:, 0] != 0]
-    hashes = _hashed(words)
     for long, rows in ((0, windows[:, :2]), (1, windows[windows[:, 2] != 0])):
         if not len(rows):
             continue
@@ -216,11 +226,15 @@ class Shard:
         self.parts.append(np.fromiter(map(self.number.__getitem__, tokens), np.int32, len(tokens)))
         return len(tokens)
 
-    def transducers(self, lang: str, n_ranges: int) -> Iterator[pa.RecordBatch]:
-        rows = list(shard_transducers(np.concatenate(self.parts), list(self.number)[1:], n_ranges))
-        if rows:
-            numbers, blobs = zip(*rows, strict=True)
-            columns = [pa.array([lang] * len(rows)), pa.array(numbers, pa.int32()), pa.array(blobs, pa.binary())]
+    def counts(self, lang: str) -> pa.RecordBatch:
+        n = np.bincount(np.concatenate(self.parts), minlength=len(self.number))[1:]
+        words = pa.array(list(self.number)[1:], pa.binary()).cast(pa.string())
+        return pa.RecordBatch.from_arrays([pa.array([lang] * len(n), pa.string()), words, pa.array(n, pa.int64())], names=["lang", "word", "f"])
+
+    def transducers(self, lang: str, may_be_frequent: np.ndarray, n_ranges: int) -> Iterator[pa.RecordBatch]:
+        ids, words = np.concatenate(self.parts), list(self.number)[1:]
+        for number, blob in shard_transducers(ids, words, may_be_frequent, n_ranges):
+            columns = [pa.array([lang]), pa.array([number], pa.int32()), pa.array([blob], pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, names=["lang", "range", "transducer"])
 
 
@@ -237,21 +251,40 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, list[bytes]
     yield waiting
 
 
-def _sharded(n_ranges: int):
+def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Shard]]:
+    shards, held = defaultdict(Shard), 0
+    for chunk in _chunks(batches):
+        held += sum(shards[lang].add(texts) for lang, texts in chunk.items())
+        if held >= SHARD_WORDS:
+            yield from shards.items()
+            shards, held = defaultdict(Shard), 0
+    yield from shards.items()
+
+
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for lang, shard in _shards(batches):
+        yield shard.counts(lang)
+
+
+def _sharded(filtered, n_ranges: int):
     def transducers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shards, held = defaultdict(Shard), 0
-        for chunk in _chunks(batches):
-            held += sum(shards[lang].add(texts) for lang, texts in chunk.items())
-            if held >= SHARD_WORDS:
-                for lang, shard in shards.items():
-                    yield from shard.transducers(lang, n_ranges)
-                shards, held = defaultdict(Shard), 0
-        for lang, shard in shards.items():
-            yield from shard.transducers(lang, n_ranges)
+        may_be_frequent = np.unpackbits(np.frombuffer(filtered.value, np.uint8), bitorder="little").astype(bool)
+        for lang, shard in _shards(batches):
+            yield from shard.transducers(lang, may_be_frequent, n_ranges)
 
     return transducers
 
 
+def word_filter(words: DataFrame) -> bytes:
+    """A bit for every hash that a word has; ``FILTER_BITS`` bits in all."""
+    bit = F.pmod(F.xxhash64("word"), F.lit(FILTER_BITS))
+    maps = words.groupBy(F.floor(bit / MAP_BITS).alias("map")).agg(F.bitmap_construct_agg(bit % MAP_BITS).alias("bits"))
+    whole = bytearray(FILTER_BITS // 8)
+    for number, bits in maps.collect():
+        whole[number * MAP_BITS // 8 : (number + 1) * MAP_BITS // 8] = bits
+    return bytes(whole)
+
+
 def _frequent(n_ranges: int, min_count: int):
     """Union of one range's transducers, pruned to the frequent phrases."""
 
@@ -267,10 +300,8 @@ def _frequent(n_ranges: int, min_count: int):
                 grams.append(np.append(np.int32(0), renumbered)[rows])
                 counts.append(n)
         grams, counts = summed(np.concatenate(grams), np.concatenate(counts))
-        short = number < n_ranges
-        occurrences = int(counts.sum()) if short else 0
         kept, totals = [], []
-        for length in (1, 2) if short else range(3, LONGEST + 1):
+        for length in (1, 2) if number < n_ranges else range(3, LONGEST + 1):
             head = grams[:, :length]
             starts = np.flatnonzero(np.append(True, (head[1:] != head[:-1]).any(axis=1)))
             total = np.add.reduceat(counts, starts)
@@ -280,11 +311,10 @@ def _frequent(n_ranges: int, min_count: int):
             kept.append(rows)
             totals.append(total[frequent])
         kept, totals = np.concatenate(kept), np.concatenate(totals)
-        blob = _compact(list(ids), *summed(kept, totals)).to_bytes() if len(kept) else None
-        yield pa.RecordBatch.from_pylist(
-            [{"lang": lang, "range": number, "occurrences": occurrences, "transducer": blob}],
-            pa.schema([("lang", pa.string()), ("range", pa.int32()), ("occurrences", pa.int64()), ("transducer", pa.binary())]),
-        )
+        if len(kept):
+            blob = _compact(list(ids), *summed(kept, totals)).to_bytes()
+            columns = [pa.array([lang]), pa.array([number], pa.int32()), pa.array([blob], pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["lang", "range", "transducer"])
 
     return union
 
@@ -334,17 +364,21 @@ def _composed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.RecordBatch.from_arrays([*(asked[n] for n in names), counts], names=[*names, "f"])
 
 
-def frequent_phrases(docs: DataFrame, min_count: int = 100) -> tuple[DataFrame, int]:
-    """The pruned transducers (lang, range, occurrences of words, transducer) of
-    all phrases of up to five words, and the number of ranges."""
+def frequent_phrases(docs: DataFrame, min_count: int = 100) -> tuple[DataFrame, DataFrame, int]:
+    """The transducers (lang, range, transducer) of all frequent phrases of up to
+    five words, the number of words n of each lang, and the number of ranges."""
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text").cast("bigint"))).first()[0] or 0
     n_ranges = 1 + size // RANGE_BYTES
-    shards = texts.mapInArrow(_sharded(n_ranges), "lang string, range int, transducer binary")
+    words = written(
+        texts.mapInArrow(_word_counts, "lang string, word string, f bigint").groupBy("lang", "word").agg(F.sum("f").alias("f")), "words"
+    )
+    filtered = docs.sparkSession.sparkContext.broadcast(word_filter(words.where(F.col("f") >= min_count)))
+    shards = texts.mapInArrow(_sharded(filtered, n_ranges), "lang string, range int, transducer binary")
     union = shards.groupBy("lang", "range").applyInArrow(
-        _frequent(n_ranges, min_count), "lang string, range int, occurrences bigint, transducer binary"
+        _frequent(n_ranges, min_count), "lang string, range int, transducer binary"
     )
-    return written(union, "transducers"), n_ranges
+    return written(union, "transducers"), words.groupBy("lang").agg(F.sum("f").alias("n")), n_ranges
 
 
 def collocations(docs: DataFrame, min_count: int = 100, absorbed_at: int = 100, most: int = 2000) -> DataFrame:
@@ -355,9 +389,7 @@ def collocations(docs: DataFrame, min_count: int = 100, absorbed_at: int = 100,
     inside a longer frequent one that is seen at least ``absorbed_at`` percent as
     often are left out.  Columns: lang, rank, phrase, a, l, r, n, score.
     """
-    held, n_ranges = frequent_phrases(docs, min_count)
-    totals = held.groupBy("lang").agg(F.sum("occurrences").alias("n"))
-    held = held.where("transducer IS NOT NULL").select("lang", "range", "transducer")
+    held, totals, n_ranges = frequent_phrases(docs, min_count)
     asked = held.mapInArrow(
         _parts(n_ranges), "lang string, range int, part binary, phrase binary, a bigint, cut int, is_first boolean"
     )
