@@ -9,11 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from variantlab import jobs
+from variantlab.functions.text import partner_key
 from variantlab.operators.growth import cashback_return
 from variantlab.operators.metrics import variant_summary
 from variantlab.plans.incremental import loaded_between
 from variantlab.plans.monitoring import sequential_tests, spent_alpha, weekly_looks
-from variantlab.plans.scorecard import partner_key
 from variantlab.sources.tables import read_feed
 from variantlab.sources.workspace import Workspace
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from variantlab.operators import decision as dec
-from variantlab.operators import growth
+from variantlab.operators import discoveries, growth, history, overlaps, pooling, rollup, shifts
 from variantlab.operators import inference as inf
 from variantlab.operators import metrics as met
 from variantlab.operators import profile as prof
@@ -26,7 +26,7 @@ from variantlab.plans import upload_analysis as ua
 from variantlab.plans.feed_analysis import FeedAnalysis
 from variantlab.plans.feed_pipeline import FeedReports, FeedRun, default_run_time, run_feed_pipeline
 from variantlab.plans.feed_pipeline import current_reports as stored_reports
-from variantlab.plans.incremental import IncrementalSummary, load_windows
+from variantlab.plans.incremental import IncrementalQuantiles, IncrementalState, IncrementalSummary, load_windows
 from variantlab.plans.upload_analysis import UploadAnalysis
 from variantlab.plans.upload_pipeline import run_upload_pipeline
 from variantlab.session import new_run_dir, shared_dir
@@ -238,6 +238,41 @@ def sequential_tests(spark: SparkSession, tables_dir: str, alpha: float = 0.05)
     return monitoring.sequential_tests(FeedAnalysis(read_feed(spark, tables_dir), workspace=ws).valid_feed, ws, alpha)
 
 
+def significant_after_fdr(spark: SparkSession, tables_dir: str, alpha: float = 0.05) -> DataFrame:
+    """Experiments that stay significant when all main tests of the feed are
+    judged together, with the false discovery rate held at ``alpha``."""
+    return discoveries.significant_after_fdr(_tests(spark, tables_dir, "significant_after_fdr").hypothesis, alpha)
+
+
+def overlapping_experiments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of one partner's experiments that ran at the same time, with the
+    days they share."""
+    return overlaps.overlapping_experiments(read_feed(spark, tables_dir))
+
+
+def feed_as_known(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every day's figures, and what each later delivery changed."""
+    return history.feed_as_known(read_feed(spark, tables_dir))
+
+
+def revenue_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The day on which each variant's daily net revenue most likely changed level."""
+    return shifts.revenue_shifts(read_feed(spark, tables_dir))
+
+
+def metrics_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Totals by partner, month and variant, with all subtotals and the grand total."""
+    return rollup.metrics_rollup(read_feed(spark, tables_dir))
+
+
+def partner_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What more cashback does to net revenue at each partner, with partners that
+    have little data drawn towards the overall mean."""
+    feed, ws = read_feed(spark, tables_dir), Workspace.fresh(spark, "partner_effects")
+    stats = inf.variant_samples(inf.samples(feed))
+    return pooling.partner_effects(ws.materialize(pooling.cashback_effects(feed, stats, met.variant_summary(feed)), "effects"))
+
+
 def partner_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejections, recommendations, sales and net revenue of every partner over
     the feed and the uploaded files."""
@@ -448,13 +483,24 @@ def incremental_variant_summary(spark: SparkSession, tables_dir: str) -> DataFra
     order; one window is then merged again to show it is skipped.  The stored
     summary then equals the variant summary of the whole feed.
     """
-    feed = read_feed(spark, tables_dir)
     store = IncrementalSummary(spark, new_run_dir(spark, "incremental_variant_summary"))
+    _merge_by_load(read_feed(spark, tables_dir), store)
+    return store.summary()
+
+
+def _merge_by_load(feed: DataFrame, store: IncrementalState) -> None:
     windows = load_windows(feed, 4)
     order = windows[1::2] + windows[0::2]
     for start, end in order + order[:1]:
         store.merge(feed, start, end)
-    return store.summary()
+
+
+def variant_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median and 90th percentile of net revenue per variant, from sketches
+    stored load by load as in :func:`incremental_variant_summary`."""
+    store = IncrementalQuantiles(spark, new_run_dir(spark, "variant_quantiles"))
+    _merge_by_load(read_feed(spark, tables_dir), store)
+    return store.quantiles()
 
 
 def upload_variant_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -272,15 +272,22 @@ def magnitude(abs_d: Column) -> Column:
     )
 
 
-def with_cohens_d(pairs: DataFrame) -> DataFrame:
-    """Add d and magnitude: pooled-deviation effect size, 4 decimals; magnitude on the unrounded d."""
-    dof = F.col("n_a") + F.col("n_b") - 2
-    pooled = F.sqrt(((F.col("n_a") - 1) * F.col("var_a") + (F.col("n_b") - 1) * F.col("var_b")) / dof)
-    raw = (
-        F.when((dof < 1) | F.col("var_a").isNull() | F.col("var_b").isNull(), _null_double())
+def standardized_difference(a: tuple[Column, ...], b: tuple[Column, ...]) -> Column:
+    """Difference of two means over the pooled deviation, from (n, mean, variance)
+    of each sample; NULL where a sample has a single value."""
+    (n_a, mean_a, var_a), (n_b, mean_b, var_b) = a, b
+    dof = n_a + n_b - 2
+    pooled = F.sqrt(((n_a - 1) * var_a + (n_b - 1) * var_b) / dof)
+    return (
+        F.when((dof < 1) | var_a.isNull() | var_b.isNull(), _null_double())
         .when(pooled == 0, F.lit(0.0))
-        .otherwise((F.col("mean_a") - F.col("mean_b")) / pooled)
+        .otherwise((mean_a - mean_b) / pooled)
     )
+
+
+def with_cohens_d(pairs: DataFrame) -> DataFrame:
+    """Add d and magnitude: pooled-deviation effect size, 4 decimals; magnitude on the unrounded d."""
+    raw = standardized_difference(*[(F.col(f"n_{s}"), F.col(f"mean_{s}"), F.col(f"var_{s}")) for s in "ab"])
     return pairs.withColumn("_d", raw).select(
         *pairs.columns,
         round_half_even(F.col("_d"), 4).alias("d"),

@@ -1,4 +1,4 @@
-"""Incremental variant summary: merge loads of feed rows into stored state.
+"""Incremental results: merge loads of feed rows into stored state.
 
 Each merge of a load window ``[start, end)`` (on ``loaded_at``) stores the state
 of that window's rows in a folder of its own, named by the window; reading the
@@ -10,20 +10,29 @@ and counts once even if two runs merge it at once.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from variantlab.operators.inference import samples
 from variantlab.operators.mergeable import combined_state, partial_state, summary_from_state
+from variantlab.operators.quantiles import combined_quantile_state, quantile_state, quantiles
 from variantlab.sources.workspace import finished_attempts, write_once
 
 _WINDOW = re.compile(r"/window=(-?\d+)_(-?\d+)/attempt=")
 
 
-class IncrementalSummary:
-    def __init__(self, spark: SparkSession, state_root: str) -> None:
+class IncrementalState:
+    """State that ``partial`` makes of a load's rows and ``combine`` adds up."""
+
+    def __init__(
+        self, spark: SparkSession, state_root: str,
+        partial: Callable[[DataFrame], DataFrame], combine: Callable[[DataFrame], DataFrame],
+    ) -> None:
         self.spark = spark
         self.state_root = state_root.rstrip("/")
+        self.partial, self.combine = partial, combine
 
     def _stored(self) -> list[str]:
         return finished_attempts(self.spark, f"{self.state_root}/window=*")
@@ -32,9 +41,11 @@ class IncrementalSummary:
         found = (_WINDOW.search(path) for path in self._stored())
         return {(int(m.group(1)), int(m.group(2))) for m in found if m}
 
-    def state(self) -> DataFrame | None:
+    def state(self) -> DataFrame:
         stored = self._stored()
-        return combined_state(self.spark.read.parquet(*stored)) if stored else None
+        if not stored:
+            raise FileNotFoundError(f"nothing merged yet in {self.state_root}")
+        return self.combine(self.spark.read.parquet(*stored))
 
     def merge(self, feed: DataFrame, start: int, end: int) -> bool:
         """Merge the rows with start <= loaded_at < end, bounds in microseconds
@@ -42,14 +53,28 @@ class IncrementalSummary:
         window = (int(start), int(end))
         if window in self.merged_windows():
             return False
-        write_once(self.spark, partial_state(loaded_between(feed, *window)), f"{self.state_root}/window={window[0]}_{window[1]}")
+        write_once(self.spark, self.partial(loaded_between(feed, *window)), f"{self.state_root}/window={window[0]}_{window[1]}")
         return True
 
+
+class IncrementalSummary(IncrementalState):
+    """Totals, means and deviations per variant."""
+
+    def __init__(self, spark: SparkSession, state_root: str) -> None:
+        super().__init__(spark, state_root, partial_state, combined_state)
+
     def summary(self) -> DataFrame:
-        state = self.state()
-        if state is None:
-            raise FileNotFoundError(f"nothing merged yet in {self.state_root}")
-        return summary_from_state(state)
+        return summary_from_state(self.state())
+
+
+class IncrementalQuantiles(IncrementalState):
+    """Median and 90th percentile of net revenue per variant."""
+
+    def __init__(self, spark: SparkSession, state_root: str) -> None:
+        super().__init__(spark, state_root, lambda rows: quantile_state(samples(rows)), combined_quantile_state)
+
+    def quantiles(self) -> DataFrame:
+        return quantiles(self.state())
 
 
 def loaded_between(feed: DataFrame, start: int, end: int) -> DataFrame:

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from variantlab.functions.numeric import ratio, round_half_even
+from variantlab.functions.text import partner_key
 from variantlab.operators.decision import INCONCLUSIVE, KEEP, MORE_DATA, SCALE
 from variantlab.plans.feed_analysis import FeedAnalysis
 from variantlab.plans.upload_analysis import ANALYSED, UploadAnalysis
@@ -13,11 +14,6 @@ from variantlab.plans.upload_analysis import ANALYSED, UploadAnalysis
 OUTCOMES = (SCALE, KEEP, MORE_DATA, INCONCLUSIVE)
 
 
-def partner_key(partner: Column) -> Column:
-    """Partner in lower case without white space, as names are typed freely."""
-    return F.regexp_replace(F.lower(partner), r"(?U)\s+", "")
-
-
 def _totals(summary: DataFrame, key: str) -> DataFrame:
     return summary.groupBy(key).agg(F.sum("total_sales").alias("sales"), F.sum("total_net_revenue").alias("net_revenue"))
 
