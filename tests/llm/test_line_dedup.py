@@ -34,11 +34,14 @@ def test_repeats_equal_brute_force(make_docs):
         return line
 
     texts = ["\n".join(edited(draw.choice(bases)) for _ in range(draw.randint(1, 6))) for _ in range(60)]
-    texts += [None, "", "\n \n\t\n", "ab\nab\nac", "x" * 3000, "x" * 2999]
+    texts += ["\n".join("".join(draw.choices("ab", k=draw.randint(1, 9))) for _ in range(3)) for _ in range(40)]
+    texts += [None, "", "\n \n\t\n", "ab\nab\nac", "a", "é", "x" * 3000, "x" * 2999]
     ids = draw.sample(range(1000), len(texts))
+    longer = repeated_lines(make_docs(texts, ids=ids), min_chars=20).collect()
+    assert {(r.doc_id, r.line_no) for r in longer} == expected_repeats(texts, ids, 20)
     found = repeated_lines(make_docs(texts, ids=ids)).collect()
     assert len({(r.doc_id, r.line_no) for r in found}) == len(found)
-    assert {(r.doc_id, r.line_no) for r in found} == expected_repeats(texts, ids, 20)
+    assert {(r.doc_id, r.line_no) for r in found} == expected_repeats(texts, ids, 0)
     by_id = dict(zip(ids, texts, strict=True))
     for r in found:
         a, b = by_id[r.doc_id].split("\n")[r.line_no], by_id[r.of_doc_id].split("\n")[r.of_line]
@@ -54,7 +57,12 @@ def test_documents_keep_their_other_lines(make_docs):
 
 
 def test_documents_that_share_an_id_lose_only_their_own_lines(make_docs):
-    texts = ["only here, once\nsaid twice", "said twice\nonly there, once"]
+    texts = ["only in the first text\nsaid twice", "said twice\nonly there, once"]
     for ids in ([None, None], [5, 5]):
         kept = {r.text for r in drop_repeated_lines(make_docs(texts, ids=ids)).collect()}
-        assert kept == {"only here, once", texts[1]}
+        assert kept == {"only in the first text", texts[1]}
+
+
+def test_texts_of_many_repeated_lines(make_docs):
+    texts = ["the line that comes again", "\n".join(["the line that comes again"] * 200_000 + ["a line of its own"])]
+    assert {r.text for r in drop_repeated_lines(make_docs(texts)).collect()} == {texts[0], "a line of its own"}

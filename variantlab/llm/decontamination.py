@@ -10,12 +10,15 @@ passage's words bound the score of all items of a block at once; only blocks
 whose bound reaches the threshold are pivots and have their items scored.  Items
 are numbered by length, so that a block's weights are alike and its bound tight.
 
-What is retrieved is verified: the shares of the question's and of the answer's
-five-word shingles that the passage holds, case and punctuation aside.  Together
-they must reach 0.8.
+What is retrieved is verified by the five-word shingles that the passage holds,
+case and punctuation aside: at least half of the question's, half of the
+answer's, and 0.8 of both together.  An item without an answer is judged by its
+question alone.
 
 Items are indexed in blocks of at most ``block_items``, so neither the driver
-nor a broadcast holds more than one block, whatever the benchmark's size.
+nor a broadcast holds more than one block, whatever the benchmark's size.  Word
+frequencies and the mean length come from the whole benchmark, so blocks of any
+size give the same result.
 
 Results: NULL and empty texts match nothing; items without words are never
 found.  Repeated items are each reported.
@@ -26,15 +29,20 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from variantlab.llm.common import written
+
 SHINGLE = 5
 K1, B = 1.2, 0.75
 POSTING_BLOCK = 4
+# Least share of the question, and of the answer, that a passage holds.
+EACH_PART = 0.5
 _TOKEN = re.compile(r"[^\W_]+")
 
 MATCH = "array<struct<item_id:bigint,start_word:int,score:double,question_overlap:double,answer_overlap:double>>"
@@ -56,11 +64,25 @@ def shingles(words: list[str]) -> set[tuple[str, ...]]:
     return {tuple(words[i : i + SHINGLE]) for i in range(max(1, len(words) - SHINGLE + 1))} if words else set()
 
 
+class Statistics(NamedTuple):
+    """What BM25 needs to know about the whole benchmark."""
+
+    n_items: int  # with words
+    mean_words: float
+    items_with: dict[str, int]  # by word
+
+
+def statistics_of(items: list[tuple[int, str | None]]) -> Statistics:
+    words = [w for w in (tokens(text) for _, text in items) if w]
+    return Statistics(len(words), sum(map(len, words)) / max(len(words), 1), Counter(t for w in words for t in set(w)))
+
+
 class ItemIndex:
     """BM25 index of a block of test items."""
 
-    def __init__(self, items: list[tuple[int, str | None]], threshold: float) -> None:
+    def __init__(self, items: list[tuple[int, str | None]], threshold: float, known: Statistics | None = None) -> None:
         self.threshold = threshold
+        known = known or statistics_of(items)
         parts = [(i, *question_and_answer(t or "")) for i, t in items]
         parts = sorted((p for p in parts if p[1] or p[2]), key=lambda p: len(p[1]) + len(p[2]))
         self.ids = [p[0] for p in parts]
@@ -69,15 +91,13 @@ class ItemIndex:
         counts = [Counter(q + a) for _, q, a in parts]
         lengths = [sum(c.values()) for c in counts]
         self.span = max(lengths, default=1)
-        mean = sum(lengths) / max(len(lengths), 1)
-        n_items = Counter(t for c in counts for t in c)
-        self.terms = {t: k for k, t in enumerate(n_items)}
+        self.terms = {t: k for k, t in enumerate(dict.fromkeys(t for c in counts for t in c))}
         self.weights: list[dict[int, float]] = []
         maxima: list[dict[int, float]] = [{} for _ in self.terms]
         for i, (count, length) in enumerate(zip(counts, lengths, strict=True)):
             weights = {
-                self.terms[t]: float(np.log1p((len(parts) - n_items[t] + 0.5) / (n_items[t] + 0.5)))
-                * (n * (K1 + 1) / (n + K1 * (1 - B + B * length / mean)))
+                self.terms[t]: float(np.log1p((known.n_items - known.items_with[t] + 0.5) / (known.items_with[t] + 0.5)))
+                * (n * (K1 + 1) / (n + K1 * (1 - B + B * length / known.mean_words)))
                 for t, n in count.items()
             }
             whole = sum(weights.values())
@@ -123,19 +143,40 @@ class ItemIndex:
                     held = {tuple(passage[k : k + n]) for n in range(1, SHINGLE + 1) for k in range(len(passage) - n + 1)}
                 question, answer = len(self.questions[i] & held), len(self.answers[i] & held)
                 share = (question + answer) / (len(self.questions[i]) + len(self.answers[i]))
-                if share >= overlap and (i not in best or best[i][2] < score):
-                    shares = question / max(len(self.questions[i]), 1), answer / len(self.answers[i]) if self.answers[i] else 1.0
+                shares = question / len(self.questions[i]), answer / len(self.answers[i]) if self.answers[i] else 1.0
+                if share >= overlap and min(shares) >= EACH_PART and (i not in best or best[i][2] < score):
                     best[i] = (self.ids[i], start, score, *shares)
         return list(best.values())
 
 
+def _words_of_items(items: DataFrame) -> DataFrame:
+    """word and n_words (of the item) for each distinct word of each item."""
+
+    @F.pandas_udf("struct<words: array<string>, n_words: bigint>")
+    def split(texts: pd.Series) -> pd.DataFrame:
+        found = [tokens(t) for t in texts]
+        return pd.DataFrame({"words": [sorted(set(w)) for w in found], "n_words": [len(w) for w in found]})
+
+    return items.withColumn("found", split("text")).select("block", "found.*").where("n_words > 0")
+
+
 def index_blocks(items: DataFrame, threshold: float, block_items: int) -> Iterator[ItemIndex]:
     """Indexes over all ``items`` (item_id, text), one block at a time."""
     n_blocks = max(1, -(-items.count() // block_items))
-    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))
+    items = items.select("item_id", "text", F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)).alias("block"))
+    if n_blocks > 1:
+        words = written(_words_of_items(items), "item-words")
+        n_items, mean_words = words.agg(F.count("*"), F.avg("n_words")).first()
+        by_word = words.select("block", F.explode("words").alias("word"))
+        frequencies = written(by_word.groupBy("word").agg(F.count("*").alias("n")), "item-word-frequencies")
     for i in range(n_blocks):
-        rows = items.where(block == i).select("item_id", "text").orderBy("item_id", "text").collect()
-        yield ItemIndex([(r.item_id, r.text) for r in rows], threshold)
+        rows = [(r.item_id, r.text) for r in items.where(F.col("block") == i).orderBy("item_id", "text").collect()]
+        known = None
+        if n_blocks > 1:
+            # No more words than the block's own items have.
+            own = frequencies.join(by_word.where(F.col("block") == i).select("word").distinct(), "word")
+            known = Statistics(n_items, mean_words, dict(own.select("word", "n").collect()))
+        yield ItemIndex(rows, threshold, known)
 
 
 def matched_items(spark: SparkSession, text: Column, index: ItemIndex, overlap: float) -> Column:

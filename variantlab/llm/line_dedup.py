@@ -29,7 +29,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from variantlab.llm.common import WORD, broadcast_if_small, written
+from variantlab.llm.common import WORD, bound, broadcast_if_small, written
 
 COARSE, FINE = 4, 16
 _LAST_ID = (1 << 63) - 1
@@ -153,7 +153,7 @@ def _repeats(docs: DataFrame, min_chars: int) -> DataFrame:
     )
 
 
-def repeated_lines(docs: DataFrame, min_chars: int = 20) -> DataFrame:
+def repeated_lines(docs: DataFrame, min_chars: int = 0) -> DataFrame:
     """Every line that an earlier one repeats: doc_id, line_no (from 0), the
     earlier line's document and number (of_doc_id, of_line) and edits (0 or 1)."""
     return _repeats(docs, min_chars).select(
@@ -165,7 +165,12 @@ def repeated_lines(docs: DataFrame, min_chars: int = 20) -> DataFrame:
     )
 
 
-def drop_repeated_lines(docs: DataFrame, min_chars: int = 20) -> DataFrame:
+def _without_gone(lines: Column) -> Column:
+    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_gone"))
+    return F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")
+
+
+def drop_repeated_lines(docs: DataFrame, min_chars: int = 0) -> DataFrame:
     """The documents, all of them, without the lines that earlier ones repeat.
 
     ``n_chars`` follows the text.  A document that only repeats others ends
@@ -173,10 +178,9 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 20) -> DataFrame:
     """
     # At most one number for each line of a text, whatever the ids.
     gone = _repeats(docs, min_chars).groupBy("doc", "text_hash").agg(F.collect_set("line_no").alias("_gone"))
-    kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_gone", i))
     doc, text_hash = _document()
     joined = docs.join(gone.select(F.col("doc").alias("_doc"), F.col("text_hash").alias("_text"), "_gone"), (doc == F.col("_doc")) & (text_hash == F.col("_text")), "left")
-    text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
+    text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(bound(F.split("text", "\n"), _without_gone))
     cleaned = joined.withColumn("text", text)
     if "n_chars" in docs.columns:
         cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from variantlab.llm.quality_rules import bound
+from variantlab.llm.common import bound
 
 MIN_LENGTH = 6
 MIN_PERIODS = 4
