@@ -1,8 +1,9 @@
 """Phrases whose words keep company more often than chance has it.
 
-Words are counted first.  No phrase can be frequent if one of its words is not,
-so a bitmap of fixed size keeps most rare words out of what follows; a rare word
-that slips through costs work and changes nothing.
+Words are counted first, then pairs of neighbours by their hash.  No phrase can be
+frequent if one of its words or pairs is not, so bitmaps of fixed size keep most
+rare ones out of what follows; one that slips through costs work and changes
+nothing.
 
 Every window of words is counted by weighted acyclic automata.  A task reads
 its share of the texts in shards of bounded size; each shard's windows are
@@ -40,10 +41,11 @@ LONGEST = 5
 SHARD_WORDS = 1_000_000
 CHUNK_BYTES = 2 << 20
 # Text behind one range of prefixes, on average.
-RANGE_BYTES = 16 << 20
+RANGE_BYTES = 64 << 20
 
-# Bits that say which words may be frequent, in maps of 2^15 as Spark builds them.
-FILTER_BITS = 1 << 24
+# Bits that say which words or pairs may be frequent, in maps of 2^15 as Spark
+# builds them.
+FILTER_BITS = 1 << 26
 MAP_BITS = 1 << 15
 SEED = 42
 
@@ -182,15 +184,26 @@ def range_numbers(phrases: list[list[bytes]], n_ranges: int) -> list[int]:
     return numbers.tolist()
 
 
-def shard_transducers(ids: np.ndarray, words: list[bytes], may_be_frequent: np.ndarray, n_ranges: int) -> Iterator[tuple[int, bytes]]:
+def may_be_frequent(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    at = hashes % np.uint64(FILTER_BITS)
+    return (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
+
+def pair_hashes(hashes: np.ndarray) -> np.ndarray:
+    """Hash of each word and the next one from their hashes; 0 stands for a break
+    and makes one on either side."""
+    first, second = hashes[:-1], hashes[1:]
+    mixed = (first ^ (first >> np.uint64(29))) * _ODD + second
+    return np.where((first != 0) & (second != 0), mixed ^ (mixed >> np.uint64(32)), np.uint64(0))
+
+
+def shard_transducers(ids: np.ndarray, words: list[bytes], hashes: np.ndarray, joined: np.ndarray, n_ranges: int) -> Iterator[tuple[int, bytes]]:
     """(range number, transducer) of one shard: ``ids`` numbers its words from 1,
-    0 stands between pieces.  Rare words end a piece too."""
-    hashes = _hashed(words)
-    ids = ids * np.append(False, may_be_frequent[hashes % np.uint64(FILTER_BITS)])[ids]
-    padded = np.append(ids, np.zeros(LONGEST, ids.dtype))
+    0 stands between pieces; ``joined`` says which words may go on with the next."""
+    padded, joined = np.append(ids, np.zeros(LONGEST, ids.dtype)), np.append(joined, np.zeros(LONGEST, bool))
     windows = np.stack([padded[i : i + len(ids)] for i in range(LONGEST)], axis=1)
     for i in range(1, LONGEST):
-        windows[:, i] *= windows[:, i - 1] != 0
+        windows[:, i] *= (windows[:, i - 1] != 0) & joined[i - 1 : i - 1 + len(ids)]
     windows = windows[windows[:, 0] != 0]
     for long, rows in ((0, windows[:, :2]), (1, windows[windows[:, 2] != 0])):
         if not len(rows):
@@ -231,9 +244,22 @@ class Shard:
         words = pa.array(list(self.number)[1:], pa.binary()).cast(pa.string())
         return pa.RecordBatch.from_arrays([pa.array([lang] * len(n), pa.string()), words, pa.array(n, pa.int64())], names=["lang", "word", "f"])
 
-    def transducers(self, lang: str, may_be_frequent: np.ndarray, n_ranges: int) -> Iterator[pa.RecordBatch]:
-        ids, words = np.concatenate(self.parts), list(self.number)[1:]
-        for number, blob in shard_transducers(ids, words, may_be_frequent, n_ranges):
+    def hashed(self, word_bits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Word numbers without the rare words, hashes by number, and those of pairs."""
+        hashes = _hashed(list(self.number)[1:])
+        ids = np.concatenate(self.parts)
+        ids *= np.append(False, may_be_frequent(word_bits, hashes))[ids]
+        return ids, hashes, pair_hashes(np.append(np.uint64(0), hashes)[ids])
+
+    def pairs(self, word_bits: np.ndarray) -> pa.RecordBatch:
+        pairs, n = np.unique(self.hashed(word_bits)[2], return_counts=True)
+        kept = pairs != 0
+        return pa.RecordBatch.from_arrays([pa.array(pairs[kept].view(np.int64)), pa.array(n[kept], pa.int64())], names=["h", "f"])
+
+    def transducers(self, lang: str, word_bits: np.ndarray, pair_bits: np.ndarray, n_ranges: int) -> Iterator[pa.RecordBatch]:
+        ids, hashes, pairs = self.hashed(word_bits)
+        joined = (pairs != 0) & may_be_frequent(pair_bits, pairs)
+        for number, blob in shard_transducers(ids, list(self.number)[1:], hashes, joined, n_ranges):
             columns = [pa.array([lang]), pa.array([number], pa.int32()), pa.array([blob], pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, names=["lang", "range", "transducer"])
 
@@ -266,19 +292,28 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield shard.counts(lang)
 
 
-def _sharded(filtered, n_ranges: int):
+def _pair_counts(word_bits):
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = np.frombuffer(word_bits.value, np.uint8)
+        for _, shard in _shards(batches):
+            yield shard.pairs(bits)
+
+    return pairs
+
+
+def _sharded(word_bits, pair_bits, n_ranges: int):
     def transducers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        may_be_frequent = np.unpackbits(np.frombuffer(filtered.value, np.uint8), bitorder="little").astype(bool)
+        bits = [np.frombuffer(b.value, np.uint8) for b in (word_bits, pair_bits)]
         for lang, shard in _shards(batches):
-            yield from shard.transducers(lang, may_be_frequent, n_ranges)
+            yield from shard.transducers(lang, *bits, n_ranges)
 
     return transducers
 
 
-def word_filter(words: DataFrame) -> bytes:
-    """A bit for every hash that a word has; ``FILTER_BITS`` bits in all."""
-    bit = F.pmod(F.xxhash64("word"), F.lit(FILTER_BITS))
-    maps = words.groupBy(F.floor(bit / MAP_BITS).alias("map")).agg(F.bitmap_construct_agg(bit % MAP_BITS).alias("bits"))
+def bitmap(hashes: DataFrame) -> bytes:
+    """A bit for every ``h``; ``FILTER_BITS`` bits in all, however many there are."""
+    bit = F.pmod("h", F.lit(FILTER_BITS))
+    maps = hashes.groupBy(F.floor(bit / MAP_BITS).alias("map")).agg(F.bitmap_construct_agg(bit % MAP_BITS).alias("bits"))
     whole = bytearray(FILTER_BITS // 8)
     for number, bits in maps.collect():
         whole[number * MAP_BITS // 8 : (number + 1) * MAP_BITS // 8] = bits
@@ -373,8 +408,11 @@ def frequent_phrases(docs: DataFrame, min_count: int = 100) -> tuple[DataFrame,
     words = written(
         texts.mapInArrow(_word_counts, "lang string, word string, f bigint").groupBy("lang", "word").agg(F.sum("f").alias("f")), "words"
     )
-    filtered = docs.sparkSession.sparkContext.broadcast(word_filter(words.where(F.col("f") >= min_count)))
-    shards = texts.mapInArrow(_sharded(filtered, n_ranges), "lang string, range int, transducer binary")
+    share, frequent = docs.sparkSession.sparkContext.broadcast, F.col("f") >= min_count
+    word_bits = share(bitmap(words.where(frequent).select(F.xxhash64("word").alias("h"))))
+    pairs = texts.mapInArrow(_pair_counts(word_bits), "h bigint, f bigint").groupBy("h").agg(F.sum("f").alias("f"))
+    pair_bits = share(bitmap(pairs.where(frequent)))
+    shards = texts.mapInArrow(_sharded(word_bits, pair_bits, n_ranges), "lang string, range int, transducer binary")
     union = shards.groupBy("lang", "range").applyInArrow(
         _frequent(n_ranges, min_count), "lang string, range int, transducer binary"
     )
