@@ -61,3 +61,17 @@ def test_multi_group_evidence_uses_pairs_with_the_winner(spark):
     assert got[1]["p_value"] == 0.0 and got[1]["d"] == pytest.approx(0.1) and got[1]["magnitude"] == "negligible"
     assert got[1]["practical"] is True and got[1]["significant"] is True
     assert (got[2]["p_value"], got[2]["d"], got[2]["magnitude"], got[2]["significant"]) == (1.0, 0.0, "negligible", False)
+
+
+def test_two_group_evidence_keeps_the_sign_of_d(spark):
+    tests = spark.createDataFrame(
+        [(1, True, 0.0000004, -0.9, "large"), (2, False, None, None, None), (3, False, 0.1234567, -0.1, "negligible")],
+        "experiment_id bigint, significant boolean, p_value double, d double, magnitude string",
+    )
+    ranking = spark.createDataFrame([(1, "b"), (2, "a"), (3, "a")], "experiment_id bigint, best_variant string")
+    got = {r.experiment_id: tuple(r)[1:] for r in dec.two_group_evidence(tests, ranking).collect()}
+    assert got == {
+        1: ("b", True, 0.0, -0.9, "large", True),
+        2: ("a", False, 1.0, 0.0, None, False),
+        3: ("a", False, 0.123457, -0.1, "negligible", False),
+    }

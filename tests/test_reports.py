@@ -118,8 +118,27 @@ def test_findings_are_numbered_in_order(reports):
 
 def test_json_results_and_issues(reports):
     results = {e: json.loads(r.result) for e, r in _by_experiment(reports.json("/reports")).items()}
-    assert set(results) == {1, 2, 3, 4, 5}
+    assert set(results) == {1, 2, 3, 4, 5, 6}
+    assert results[6] == {"status": "invalid", "summary": {"experiment_name": "Experimento 6"}, "errors": ["min_groups"]}
     assert results[3]["status"] == "success" and len(results[3]["statistics"]["pairs"]) == 3
     assert results[1]["statistics"]["pairs"] == [] and results[1]["decision"]["winning_variant"] == "b"
     issues = feed_issues(reports.a.verdicts).collect()
     assert {r.experiment_id for r in issues} == {6}
+
+
+def test_report_has_every_section(reports):
+    text = _by_experiment(reports.markdown)[3].markdown
+    title, *parts = text.split("\n## ")
+    sections = {name: body.strip().splitlines() for name, _, body in (part.partition("\n") for part in parts)}
+    assert title.strip() == "# Experiment report: Experimento 3"
+    assert list(sections) == ["Summary", "Recommendation", "Risks", "Metrics", "Statistical findings", "Charts", "Narrative"]
+    assert sections["Summary"] == ["- Partner: P", "- Period: 12 dias", "- Variants: 3", "- Statistically significant: yes", f"- Generated at: {RUN_TIME}"]
+    decision = _by_experiment(reports.a.recommendations)[3]
+    assert sections["Recommendation"][0].startswith(f"**{decision.recommendation}** (winner: c") and sections["Recommendation"][-1] == decision.justification
+    metrics = [tuple(line.strip("| ").split(" | ")) for line in sections["Metrics"][2:]]
+    assert [m[0] for m in metrics] == [g for g in "abc" for _ in range(14)]
+    total = sum(Decimal(str(v)) for v in FEED[3]["c"])
+    assert ("c", "total_net_revenue", f"R$ {total:,.2f}") in metrics and ("a", "experiment_days", "12") in metrics
+    assert [line.split(" | ")[0].strip("| ") for line in sections["Statistical findings"][2:]] == ["normality"] * 3 + ["main"] + ["pair"] * 3
+    assert len(sections["Charts"]) == 2 + 4 * 3 and any("| c | R$ 12,000 |" in line for line in sections["Charts"])
+    assert "3 variants (a, b, c)" in sections["Narrative"][0]

@@ -47,6 +47,8 @@ def test_profiles(spark):
     exact = [tuple(r) for r in column_profile(df).collect()]
     assert exact == [("id", "bigint", 5000, 5000), ("m", "decimal(18,2)", 5000, 7), ("d", "date", 4990, 1)]
     assert [tuple(r) for r in approx_column_profile(df).collect()] == exact
+    texts = spark.createDataFrame([("",), ("a",), ("b",), (None,), ("",)], "t string")
+    assert approx_column_profile(texts).first() == column_profile(texts).first() == ("t", "string", 4, 3)
 
 
 @pytest.mark.parametrize("n", [50, 208_001])

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from variantlab.operators import decision as dec
-from variantlab.operators import discoveries, growth, history, overlaps, pooling, rollup, shifts
+from variantlab.operators import beliefs, discoveries, growth, history, overlaps, pooling, resampling, rollup, shifts
 from variantlab.operators import inference as inf
 from variantlab.operators import metrics as met
 from variantlab.operators import profile as prof
@@ -273,6 +273,19 @@ def partner_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pooling.partner_effects(ws.materialize(pooling.cashback_effects(feed, stats, met.variant_summary(feed)), "effects"))
 
 
+def bootstrap_intervals(spark: SparkSession, tables_dir: str, confidence: float = 0.95) -> DataFrame:
+    """Intervals for the difference of means of every pair of variants, without
+    assuming that revenue is normal."""
+    obs = Workspace.fresh(spark, "bootstrap_intervals").materialize(inf.samples(read_feed(spark, tables_dir)), "observations")
+    return resampling.bootstrap_intervals(obs, inf.variant_samples(obs), confidence)
+
+
+def chance_of_best(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chance that each variant is its experiment's best, and the net revenue per
+    row that choosing it would be expected to lose."""
+    return beliefs.chance_of_best(_moment_tests(spark, tables_dir, "chance_of_best").stats)
+
+
 def partner_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejections, recommendations, sales and net revenue of every partner over
     the feed and the uploaded files."""
@@ -340,7 +353,8 @@ def report_markdown(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def result_json(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One nested JSON result per analysed experiment."""
+    """One nested JSON result per experiment; for those that are not valid, the
+    errors that kept them from being analysed."""
     run = _feed_run(spark, tables_dir)
     return run.reports.json(run.reports_path)
 

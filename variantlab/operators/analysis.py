@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from variantlab.functions.numeric import round_half_even
 from variantlab.operators import inference as inf
+from variantlab.operators.ranks import value_counts
 from variantlab.sources.workspace import Workspace
 
 KEY = inf.KEY
@@ -58,9 +59,14 @@ class ExperimentTests:
     def stats(self) -> DataFrame:
         return self._keep(inf.variant_samples(self.obs, self.keys), "variant_samples")
 
+    @cached_property
+    def counts(self) -> DataFrame:
+        """How often each variant has each value: what normality and rank tests read."""
+        return self._keep(value_counts(self.obs, [*self.keys, "user_group"]), "value_counts")
+
     @cached_property
     def normality(self) -> DataFrame:
-        return self._keep(inf.shapiro_wilk(self.obs, self.stats, self.keys), "normality")
+        return self._keep(inf.shapiro_wilk(self.counts, self.stats, self.keys), "normality")
 
     @cached_property
     def normal_flags(self) -> DataFrame:
@@ -101,7 +107,7 @@ class ExperimentTests:
         return self.pair_moments.select(*self.keys, *inf.PAIR_KEY, "d", "magnitude")
 
     def mann_whitney_for(self, pairs: DataFrame, name: str) -> DataFrame:
-        return self._keep(inf.mann_whitney(self.obs, pairs, self.keys, self.alpha), name)
+        return self._keep(inf.mann_whitney(self.counts, pairs, self.keys, self.alpha), name)
 
     @cached_property
     def mann_whitney_all(self) -> DataFrame:
@@ -115,7 +121,7 @@ class ExperimentTests:
 
     @cached_property
     def kruskal_all(self) -> DataFrame:
-        return self._keep(inf.kruskal_wallis(self.obs, self.stats, self.keys, self.alpha), "kruskal_wallis")
+        return self._keep(inf.kruskal_wallis(self.counts, self.stats, self.keys, self.alpha), "kruskal_wallis")
 
     @cached_property
     def groups(self) -> DataFrame:
@@ -156,7 +162,7 @@ class ExperimentTests:
             .join(self.normal_flags, self.keys)
         )
         rank_exps = multi.where(~F.col("all_normal")).select(*self.keys)
-        kw_obs = self.obs.join(rank_exps, self.keys, "left_semi")
+        kw_obs = self.counts.join(rank_exps, self.keys, "left_semi")
         kw_stats = self.stats.join(rank_exps, self.keys, "left_semi")
         kw_table = self._keep(inf.kruskal_wallis(kw_obs, kw_stats, self.keys, self.alpha), "multi_group_kruskal")
         kw = kw_table.select(

@@ -119,7 +119,7 @@ def shapiro_wilk(obs: DataFrame, stats: DataFrame, keys: Sequence[str] = KEY) ->
     eligible = stats.where((F.col("n") >= MIN_NORMALITY_N) & (F.col("max") > F.col("min"))).select(
         *gkeys, F.col("mean").alias("_mean")
     )
-    counts = value_counts(obs.select(*gkeys, "value"), gkeys).join(eligible, gkeys, "left_semi")
+    counts = value_counts(obs, gkeys).join(eligible, gkeys, "left_semi")
     pos = rank_positions(counts, gkeys)
     chunk = F.lit(POSITION_CHUNK)
     chunks = pos.select(
@@ -317,7 +317,7 @@ def mann_whitney(obs: DataFrame, pairs: DataFrame, keys: Sequence[str] = KEY, al
     """
     keys = list(keys)
     pkeys = [*keys, *PAIR_KEY]
-    counts = value_counts(obs.select(*keys, "user_group", "value"), [*keys, "user_group"])
+    counts = value_counts(obs, [*keys, "user_group"])
     pooled = _pooled_pair_counts(counts, pairs, keys)
     pos = rank_positions(pooled, pkeys)
     c = F.col("c").cast("double")
@@ -364,7 +364,7 @@ def kruskal_wallis(obs: DataFrame, stats: DataFrame, keys: Sequence[str] = KEY,
     """Tie-corrected Kruskal-Wallis H across all variants of an experiment."""
     keys = list(keys)
     multi = stats.where(F.col("n_groups") >= 2).select(*keys).distinct()
-    counts = value_counts(obs.select(*keys, "user_group", "value"), [*keys, "user_group"]).join(
+    counts = value_counts(obs, [*keys, "user_group"]).join(
         multi, keys, "left_semi"
     )
     pos = rank_positions(counts, keys)

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 SKETCH_SIZE = 14
 
 
-def _profile(df: DataFrame, counts: Callable[[Column], Column], name: str) -> DataFrame:
-    """One aggregation per column, each over that column alone."""
+def _profile(df: DataFrame, counts: Callable[[Column, str], Column], name: str) -> DataFrame:
+    """One aggregation per column, each over that column alone; ``counts`` takes
+    the column and its type."""
     rows = [
         df.select(c).agg(
-            F.lit(c).alias("column_name"), F.lit(t).alias("data_type"), F.count(F.col(c)).alias("non_null"), counts(F.col(c)).alias(name)
+            F.lit(c).alias("column_name"), F.lit(t).alias("data_type"), F.count(F.col(c)).alias("non_null"), counts(F.col(c), t).alias(name)
         )
         for c, t in df.dtypes
     ]
@@ -28,13 +29,23 @@ def column_profile(df: DataFrame) -> DataFrame:
     """Exact profile: each column's values are de-duplicated in parallel.  On
     very large tables this shuffles every column's distinct values;
     :func:`approx_column_profile` needs constant memory per column."""
-    return _profile(df, F.count_distinct, "n_distinct")
+    return _profile(df, lambda c, _: F.count_distinct(c), "n_distinct")
 
 
 def approx_column_profile(df: DataFrame) -> DataFrame:
-    """Cheap profile with distinct counts from theta sketches."""
+    """Cheap profile with distinct counts from theta sketches.
+
+    A sketch passes over empty texts, so every text gets a character in front;
+    timestamps enter as microseconds, since their texts come twice in the hour when
+    clocks go back.
+    """
+
+    def text(column: Column, data_type: str) -> Column:
+        value = F.unix_micros(column) if data_type == "timestamp" else column
+        return F.concat(F.lit("="), value.cast("string"))
+
     return _profile(
         df,
-        lambda c: F.theta_sketch_estimate(F.theta_sketch_agg(c.cast("string"), SKETCH_SIZE)).cast("bigint"),
+        lambda c, t: F.theta_sketch_estimate(F.theta_sketch_agg(text(c, t), SKETCH_SIZE)).cast("bigint"),
         "n_distinct_approx",
     )

@@ -33,7 +33,10 @@ def value_bucket(value: Column) -> Column:
 
 
 def value_counts(samples: DataFrame, keys: Sequence[str], value: str = "value") -> DataFrame:
-    """Collapse ties: one row per (keys, value) with its count ``c``."""
+    """Collapse ties: one row per (keys, value) with its count ``c``.  Rows that
+    carry a count have been collapsed already."""
+    if "c" in samples.columns:
+        return samples.select(*keys, value, "c")
     return samples.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("c"))
 
 

@@ -345,8 +345,13 @@ def result_json(
     posthoc: DataFrame,
     narrative_df: DataFrame,
     report_root: str,
+    rejected: DataFrame | None = None,
 ) -> DataFrame:
-    """One nested JSON document per experiment, as the Python call returns it."""
+    """One nested JSON document per experiment, as the Python call returns it.
+
+    Experiments in ``rejected`` (experiment_id, experiment_name, errors) were not
+    analysed; theirs has the status ``invalid`` and says why.
+    """
     metric_items = metrics.groupBy(KEY).agg(
         F.sort_array(F.collect_list(F.struct("user_group", "position", "metric", "value", "formatted"))).alias("metrics")
     )
@@ -377,4 +382,8 @@ def result_json(
             F.concat(F.lit(report_root.rstrip("/") + "/slug="), slug, F.lit("/experiment_id="), F.col(KEY).cast("string")).alias("report")
         ).alias("outputs"),
     )
-    return doc.select(KEY, slug.alias("slug"), F.to_json(payload).alias("result"))
+    results = doc.select(KEY, slug.alias("slug"), F.to_json(payload).alias("result"))
+    if rejected is None:
+        return results
+    reasons = F.struct(F.lit("invalid").alias("status"), F.struct("experiment_name").alias("summary"), "errors")
+    return results.unionByName(rejected.select(KEY, slug.alias("slug"), F.to_json(reasons).alias("result")))

@@ -91,10 +91,13 @@ class FeedReports:
         )
 
     def json(self, report_root: str) -> DataFrame:
+        name = rep.log_name(F.col("experiment_name"), F.col("experiment_id")).alias("experiment_name")
+        invalid = self.a.verdicts.where(~F.col("is_valid")).select("experiment_id", "errors")
         return self._keep(
             rep.result_json(
                 self.summary_header, self.a.recommendations, self.metrics, self.a.tests.normality,
                 self.a.tests.hypothesis, self.a.tests.posthoc, self.narrative, report_root,
+                invalid.join(self.a.identity.select("experiment_id", name), "experiment_id"),
             ),
             "result_json",
         )
