@@ -197,3 +197,12 @@ def test_catalog_positions(spark, tiny):
     paths = sorted({r["path"] for r in lines.collect() if r["path"].endswith(".csv")})
     assert [r["path"] for r in got] == paths
     assert [r["position"] for r in got] == list(range(1, len(paths) + 1))
+
+
+def test_amounts_with_cents_pass_where_the_pattern_allows_them(spark):
+    header = "date,user_group,partner,buyers,commission,cashback,total_sales"
+    files = {"a.csv": [header, *[f'2024-05-0{i},{g},P,3,"R$ 1.234,5{i}",R$ 7,R$ 90' for i in (1, 2) for g in "ab"]]}
+    lines = _lines(spark, files)
+    with_cents = r"(?U)^R\$\s*[\d.]+(,\d{2})?$"
+    assert [r.is_valid for r in UploadChecks(lines).verdicts().collect()] == [False]
+    assert UploadAnalysis(lines, money_pattern=with_cents).prepared.agg(F.sum("commission")).first()[0] == Decimal("4938.06")

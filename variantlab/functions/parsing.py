@@ -44,8 +44,8 @@ def parse_money(text: Column) -> Column:
     return F.when(s.rlike(_DECIMAL_TEXT), s.try_cast("decimal(18,2)"))
 
 
-def is_money_format(text: Column) -> Column:
-    return text.rlike(MONEY_PATTERN)
+def is_money_format(text: Column, pattern: str = MONEY_PATTERN) -> Column:
+    return text.rlike(pattern)
 
 
 def parse_number(text: Column) -> Column:

@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from variantlab.functions.parsing import is_money_format, parse_date, parse_number
+from variantlab.functions.parsing import MONEY_PATTERN, is_money_format, parse_date, parse_number
 from variantlab.functions.text import fold_header
 from variantlab.sources import uploads as up
 from variantlab.sources.tables import MONEY_COLUMNS, REQUIRED_COLUMNS
@@ -89,9 +89,10 @@ class UploadChecks:
     once, since every check and the verdict read them.
     """
 
-    def __init__(self, upload_lines: DataFrame, workspace: Workspace | None = None) -> None:
+    def __init__(self, upload_lines: DataFrame, workspace: Workspace | None = None, money_pattern: str = MONEY_PATTERN) -> None:
         self.upload_lines = upload_lines
         self.workspace = workspace
+        self.money_pattern = money_pattern
 
     def _keep(self, df: DataFrame, name: str) -> DataFrame:
         return self.workspace.materialize(df, name) if self.workspace is not None else df
@@ -156,7 +157,7 @@ class UploadChecks:
             aggs.append(weighted(F.col(_pos(col)).isNotNull() & F.col(_text(col)).isNull()).alias(f"nulls_{col}"))
         for col in MONEY_COLUMNS:
             t = F.col(_text(col))
-            aggs.append(weighted(t.isNotNull() & ~is_money_format(t)).alias(f"bad_{col}"))
+            aggs.append(weighted(t.isNotNull() & ~is_money_format(t, self.money_pattern)).alias(f"bad_{col}"))
         per_file = distinct.groupBy("path").agg(*aggs)
         return self._keep(per_file, "file_measures")
 

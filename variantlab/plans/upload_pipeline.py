@@ -25,6 +25,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from variantlab.functions.parsing import MONEY_PATTERN
 from variantlab.plans.feed_pipeline import FeedReports, write_reports
 from variantlab.plans.upload_analysis import ANALYSED, UploadAnalysis
 from variantlab.sources.workspace import Workspace, write_once
@@ -118,12 +119,15 @@ def run_upload_pipeline(
     run_time: str | None = None,
     alpha: float = 0.05,
     confidence: float = 0.95,
+    money_pattern: str = MONEY_PATTERN,
 ) -> UploadRun:
-    """Run (or resume) the analysis of the registered uploads and write all outputs."""
+    """Run (or resume) the analysis of the registered uploads and write all outputs.
+
+    ``money_pattern`` says how amounts must be written, by default in whole reais."""
     run_id = run_id or uuid.uuid4().hex
     out_root = out_root.rstrip("/")
     ws = Workspace(spark, f"{out_root}/runs/{run_id}")
-    analysis = UploadAnalysis(upload_lines, register, alpha, confidence, workspace=ws)
+    analysis = UploadAnalysis(upload_lines, register, alpha, confidence, workspace=ws, money_pattern=money_pattern)
     ws.materialize(analysis.checks.issues(), "issues")
     ws.materialize(analysis.quarantine(), "quarantine")
     analysis.prepared
