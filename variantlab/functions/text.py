@@ -51,6 +51,11 @@ def strip_space(col: Column) -> Column:
     return F.regexp_replace(col, r"(?U)^\s+|\s+$", "")
 
 
+def plain_label(label: Column) -> Column:
+    """Label in lower case, trimmed, with one space for each inner run of white space."""
+    return F.regexp_replace(strip_space(F.lower(label)), r"(?U)\s+", " ")
+
+
 def partner_key(partner: Column) -> Column:
     """Partner in lower case without white space, as names are typed freely."""
     return F.regexp_replace(F.lower(partner), r"(?U)\s+", "")

@@ -21,7 +21,7 @@ from variantlab.operators.analysis import ExperimentTests
 from variantlab.operators.quality import feed_issues as _feed_issues
 from variantlab.operators.quality import validate_feed as _validate_feed
 from variantlab.operators.upload_checks import UploadChecks
-from variantlab.plans import monitoring, scorecard
+from variantlab.plans import monitoring, revisions, scorecard
 from variantlab.plans import upload_analysis as ua
 from variantlab.plans.feed_analysis import FeedAnalysis
 from variantlab.plans.feed_pipeline import FeedReports, FeedRun, default_run_time, run_feed_pipeline
@@ -286,6 +286,23 @@ def chance_of_best(spark: SparkSession, tables_dir: str) -> DataFrame:
     return beliefs.chance_of_best(_moment_tests(spark, tables_dir, "chance_of_best").stats)
 
 
+def cleaned_decisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which recommendations change once repeated deliveries and labels that differ
+    only by case or white space are cleaned; writes the cleaned rows."""
+    return revisions.cleaned_decisions(read_feed(spark, tables_dir), Workspace.fresh(spark, "cleaned_decisions"))
+
+
+def overturned_decisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which decisions, made when the last day's figures were due, late rows overturned."""
+    return revisions.overturned_decisions(read_feed(spark, tables_dir), Workspace.fresh(spark, "overturned_decisions"))
+
+
+def compare_with_previous(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every experiment beside the same partner's previous one: recommendations, and
+    how the winner's rates and revenue per buyer changed."""
+    return revisions.compare_with_previous(read_feed(spark, tables_dir), Workspace.fresh(spark, "compare_with_previous"))
+
+
 def partner_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejections, recommendations, sales and net revenue of every partner over
     the feed and the uploaded files."""

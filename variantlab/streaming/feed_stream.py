@@ -130,3 +130,61 @@ def current_decisions(spark: SparkSession, out_root: str) -> DataFrame:
     updates = _read_batches(spark, f"{out_root.rstrip('/')}/decisions")
     latest = Window.partitionBy("experiment_id").orderBy(F.col("batch_id").desc())
     return updates.withColumn("_r", F.row_number().over(latest)).where("_r = 1").drop("_r", "batch_id")
+
+
+def judge_waits(batch: DataFrame, before: DataFrame | None, patience_hours: int) -> DataFrame:
+    """Waits for each experiment's next day of figures, as a micro-batch leaves them.
+
+    A delivery that brings a later date than all before it starts a wait of
+    ``patience_hours``.  ``before`` holds the latest wait of every experiment known so
+    far.  Returned are the waits to report now (``overdue``) and the latest wait of
+    every experiment (``latest``), which is all that the next batch needs.
+    """
+    deliveries = batch.where("date IS NOT NULL").select("experiment_id", "loaded_at", "date", F.lit(False).alias("reported"))
+    if before is not None:
+        deliveries = deliveries.unionByName(
+            before.select("experiment_id", F.col("last_advance_at").alias("loaded_at"), F.col("last_date").alias("date"), "reported")
+        )
+    clock = batch.agg(F.max(F.unix_micros("loaded_at"))).first()[0]
+    moments = deliveries.groupBy("experiment_id", "loaded_at").agg(F.max("date").alias("date"), F.max("reported").alias("reported"))
+    in_order = Window.partitionBy("experiment_id").orderBy("loaded_at")
+    known = F.max("date").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    advances = moments.withColumn("known", known).where("known IS NULL OR date > known")
+    due = F.col("loaded_at") + F.make_dt_interval(hours=F.lit(patience_hours))
+    waits = advances.withColumns({"next": F.lead("loaded_at").over(in_order), "due_at": due})
+    passed = F.coalesce(F.coalesce("next", F.timestamp_micros(F.lit(clock).cast("bigint"))) > F.col("due_at"), F.lit(False))
+    return waits.select(
+        "experiment_id", F.col("date").alias("last_date"), F.col("loaded_at").alias("last_advance_at"), "due_at",
+        (passed & ~F.col("reported")).alias("overdue"), (passed | F.col("reported")).alias("reported"),
+        F.col("next").isNull().alias("latest"),
+    ).where("overdue OR latest")
+
+
+def start_overdue_feeds(
+    spark: SparkSession, landing_dir: str, checkpoint_dir: str, out_root: str, patience_hours: int = 36,
+    files_per_batch: int = 1000, available_now: bool = True,
+) -> StreamingQuery:
+    """Report experiments whose next day of figures is late, as soon as any later
+    delivery shows that the time is up.
+
+    Batches must come in ``loaded_at`` order; the order within a batch is free.  A
+    batch's reports and the state it leaves are one write, so a restart neither
+    repeats nor loses a report.
+    """
+    out_root = out_root.rstrip("/")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        before = finished_attempts(session, f"{out_root}/batch_id={batch_id - 1}")
+        known = session.read.parquet(*before).where("latest") if before else None
+        write_once(session, judge_waits(batch, known, patience_hours), f"{out_root}/batch_id={batch_id}")
+
+    rows = read_arrivals(spark, landing_dir, files_per_batch)
+    writer = rows.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_dir)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
+def overdue_feeds(spark: SparkSession, out_root: str) -> DataFrame:
+    """Every wait reported so far."""
+    return _read_batches(spark, out_root.rstrip("/")).where("overdue").select("experiment_id", "last_date", "last_advance_at", "due_at")
