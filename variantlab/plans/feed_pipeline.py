@@ -123,8 +123,10 @@ class FeedRun:
 
 def write_reports(spark: SparkSession, markdown: DataFrame, root: str, run_id: str) -> str:
     """One document per experiment: experiments may share a name, hence a slug.
-    The many small files are written by parallel tasks."""
-    docs = markdown.select("slug", "experiment_id", "markdown").repartition("slug", "experiment_id")
+    Creating the many small files takes the time, not their bytes, so the number
+    of tasks is given: sized by bytes, a single task would write them all."""
+    n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    docs = markdown.select("slug", "experiment_id", "markdown").repartition(n_tasks, "slug", "experiment_id")
     return write_once(spark, docs, f"{root}/run_id={run_id}", "text", ["slug", "experiment_id"])
 
 
