@@ -62,5 +62,12 @@ def test_links_join_dense_and_chained_fingerprints(spark):
 def test_missing_and_repeated_ids(make_docs):
     docs = make_docs(["same words here", "same words here", "other text entirely now", "x"], ids=[None, 4, 4, None])
     assert [r.component_id for r in simhash.near_duplicate_groups(docs).orderBy("fp").collect()].count(None) == 1
-    assert simhash.drop_near_duplicates(docs).count() == 4
+    assert sorted(r.text for r in simhash.drop_near_duplicates(docs).collect()) == ["other text entirely now", "same words here", "x"]
     assert simhash.near_duplicate_groups(make_docs([])).count() == 0
+
+
+def test_a_table_loaded_twice_keeps_one_of_each_text(make_docs):
+    texts = ["same words here", "same words here", "other text entirely now", "x", None]
+    once = make_docs(texts, ids=[3, 7, 3, None, None])
+    kept = simhash.drop_near_duplicates(once.union(once)).collect()
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept) == [(0, ""), (0, "x"), (3, "other text entirely now"), (3, "same words here")]

@@ -15,7 +15,7 @@ the other coordinates discard most of the rest, and the survivors are verified
 on their bits.  A bucket returns a spanning forest, never all its pairs.
 
 Results: NULL texts and texts without words have fingerprint 0 and link like
-any other.  Rows with equal doc_id are kept each.  A NULL doc_id never names a
+any other.  Rows with equal doc_id each have a row.  A NULL doc_id never names a
 component unless no member has an id.
 """
 
@@ -27,7 +27,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from variantlab.llm.common import written
@@ -140,9 +140,10 @@ def fingerprint_links(fingerprints: DataFrame, max_bits: int = 2) -> DataFrame:
     return buckets.mapInArrow(link, "u bigint, v bigint")
 
 
-def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """(doc_id, fp, component_id) per document: its fingerprint and the
-    smallest doc_id that chains of links reach, its own included."""
+def _prints_and_groups(docs: DataFrame, shingle_words: int, max_bits: int) -> tuple[DataFrame, DataFrame]:
+    """(doc_id, fp) per document, and (fp, component, component_id) per
+    fingerprint: a member fingerprint that names its group, and the smallest
+    doc_id of the group."""
     prints = written(docs.select("doc_id", simhash_column(docs["text"], shingle_words).alias("fp")), "fingerprints")
     firsts = prints.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
     groups = connected_components(fingerprint_links(firsts.select("fp"), max_bits))
@@ -150,22 +151,40 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int
         "fp", "first_id", F.coalesce("component", "fp").alias("component")
     )
     smallest = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    by_print = grouped.join(smallest, "component").select("fp", "component_id")
-    return prints.join(by_print, "fp").select("doc_id", "fp", "component_id")
+    return prints, grouped.join(smallest, "component").select("fp", "component", "component_id")
+
+
+def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
+    """(doc_id, fp, component_id) per document: its fingerprint and the
+    smallest doc_id that chains of links reach, its own included."""
+    prints, groups = _prints_and_groups(docs, shingle_words, max_bits)
+    return prints.join(groups, "fp").select("doc_id", "fp", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """The documents without those whose group has one with a smaller doc_id.
+    """One document of each group: the one with the smallest doc_id, or one
+    without an id where no member has any.
 
-    Rows that share a doc_id stay or go together, and stay if one of them is
-    the first of its group.  Documents without an id cannot be told apart and
-    are kept.
+    Rows that share a doc_id, or have none, are judged one by one: where
+    several could stand for their group, one of them stays.
     """
-    later = (
-        near_duplicate_groups(docs, shingle_words, max_bits)
-        .groupBy("doc_id")
-        .agg(F.bool_and(F.col("doc_id") > F.col("component_id")).alias("later"))
-        .where("later")
-        .select("doc_id")
+    prints, groups = _prints_and_groups(docs, shingle_words, max_bits)
+    groups = written(groups, "groups")
+    ids = prints.join(groups, "fp").groupBy("doc_id").agg(
+        F.bool_and(F.col("doc_id") > F.col("component_id")).alias("later"),
+        (F.col("doc_id").isNull() | (F.count("*") > 1)).alias("shared"),
+    )
+    unclear = written(ids.where("later OR shared").select(F.col("doc_id").alias("id"), "shared"), "unclear")
+    kept = docs.join(unclear, docs["doc_id"].eqNullSafe(unclear["id"]), "left_anti")
+
+    # An id does not name these rows, so their texts are hashed once more.
+    shared = unclear.where("shared")
+    rows = docs.join(shared, docs["doc_id"].eqNullSafe(shared["id"]), "left_semi").select(F.struct(*docs.columns).alias("doc"))
+    rows = rows.withColumn("fp", simhash_column(F.col("doc.text"), shingle_words)).join(groups, "fp")
+    in_group = Window.partitionBy("component").orderBy(F.xxhash64("doc.text"))
+    standing = (
+        rows.where(F.col("doc.doc_id").eqNullSafe(F.col("component_id")))
+        .withColumn("place", F.row_number().over(in_group))
+        .where("place = 1")
     )
-    return docs.join(later, "doc_id", "left_anti").select(docs.columns)
+    return kept.select(docs.columns).union(standing.select("doc.*"))
