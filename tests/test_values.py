@@ -81,6 +81,15 @@ def test_experiments_of_one_name_keep_whole_reports(spark):
     root = f"{tempfile.gettempdir()}/variantlab-reports-{uuid.uuid4().hex}"
     docs = [("summer", 1, "# One\n\ntext"), ("summer", 2, "# Two\n\ntext"), ("winter", 3, "# Three")]
     path = write_reports(spark, spark.createDataFrame(docs, "slug string, experiment_id bigint, markdown string"), root, "a")
-    assert spark.read.text(f"{path}/slug=summer/experiment_id=1", wholetext=True).first()[0].strip() == "# One\n\ntext"
+    first = spark.read.parquet(path).where("slug = 'summer' AND experiment_id = 1").collect()
+    assert [r.markdown.strip() for r in first] == ["# One\n\ntext"]
     standing = {r.slug: (r.experiment_id, r.markdown.strip()) for r in current_reports(spark, root).collect()}
     assert standing == {"summer": (2, "# Two\n\ntext"), "winter": (3, "# Three")}
+
+
+def test_many_reports_share_files(spark):
+    root = f"{tempfile.gettempdir()}/variantlab-reports-{uuid.uuid4().hex}"
+    docs = spark.range(500).selectExpr("concat('test_', id) AS slug", "id AS experiment_id", "concat('# ', id) AS markdown")
+    path = write_reports(spark, docs, root, "a")
+    assert len(spark.read.parquet(path).inputFiles()) <= docs.rdd.getNumPartitions()
+    assert {(r.slug, r.markdown) for r in current_reports(spark, root).collect()} == {(f"test_{i}", f"# {i}\n") for i in range(500)}

@@ -4,9 +4,9 @@
 
 * ``runs/<run_id>/...``: the stage tables of the run (verdicts and issues,
   variant metrics, normality, main tests, pairs, decisions, report tables);
-* ``reports/run_id=<run_id>/attempt=<id>/slug=<slug>/experiment_id=<id>/``: one Markdown document per
-  experiment; :func:`current_reports` picks each slug's latest version, so a
-  new run replaces an older report without deleting anything;
+* ``reports/run_id=<run_id>/``: a table with one Markdown document per
+  experiment, under its slug; :func:`current_reports` picks each slug's latest
+  version, so a new run replaces an older report without deleting anything;
 * ``log/run_id=<run_id>/``: one log row per analysed experiment, appended.
 
 Re-running with the same ``run_id`` resumes: committed stages are read back
@@ -19,7 +19,7 @@ import uuid
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from variantlab.operators import reports as rep
@@ -123,11 +123,10 @@ class FeedRun:
 
 def write_reports(spark: SparkSession, markdown: DataFrame, root: str, run_id: str) -> str:
     """One document per experiment: experiments may share a name, hence a slug.
-    Creating the many small files takes the time, not their bytes, so the number
-    of tasks is given: sized by bytes, a single task would write them all."""
-    n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    docs = markdown.select("slug", "experiment_id", "markdown").repartition(n_tasks, "slug", "experiment_id")
-    return write_once(spark, docs, f"{root}/run_id={run_id}", "text", ["slug", "experiment_id"])
+    Documents are rows of a table, since creating a file takes far longer than
+    storing a document; like text files, they end with a line break."""
+    document = F.concat("markdown", F.lit("\n")).alias("markdown")
+    return write_once(spark, markdown.select("slug", "experiment_id", document), f"{root}/run_id={run_id}")
 
 
 def run_feed_pipeline(
@@ -167,22 +166,19 @@ def current_reports(spark: SparkSession, reports_root: str, register: DataFrame
     and, where experiments of a run share a slug, of the one registered last
     (with the highest id, if that is the same)."""
     paths = finished_attempts(spark, f"{reports_root}/run_id=*")
-    docs = spark.read.option("basePath", reports_root).text(paths, wholetext=True).select(
-        F.col("value").alias("markdown"),
-        F.col("slug").cast("string").alias("slug"),
-        F.col("experiment_id").cast("bigint").alias("experiment_id"),
-        F.col("run_id").cast("string").alias("run_id"),
+    docs = spark.read.option("basePath", reports_root).parquet(*paths).select(
+        "markdown", "slug", "experiment_id", F.col("run_id").cast("string").alias("run_id"),
         F.col("_metadata.file_modification_time").alias("written_at"),
     )
-    written_at = F.max("written_at").over(Window.partitionBy("run_id"))
-    docs = docs.withColumn("run_at", written_at)
+    run_times = docs.groupBy("run_id").agg(F.max("written_at").alias("run_at"))
+    # Keys only: the documents themselves are joined last, not sorted.
+    keys = docs.select("slug", "experiment_id", "run_id").join(F.broadcast(run_times), "run_id")
     if register is None:
-        docs = docs.withColumn("registered_at", F.lit(None).cast("timestamp"))
+        keys = keys.withColumn("registered_at", F.lit(None).cast("timestamp"))
     else:
-        docs = docs.join(register.select("experiment_id", "registered_at"), "experiment_id", "left")
-    # The documents themselves are joined last, not sorted.
+        keys = keys.join(register.select("experiment_id", "registered_at"), "experiment_id", "left")
     newest = F.max_by(F.struct("run_id", "experiment_id"), F.struct("run_at", "run_id", "registered_at", "experiment_id"))
-    standing = docs.groupBy("slug").agg(newest.alias("newest")).select("slug", "newest.*")
+    standing = keys.groupBy("slug").agg(newest.alias("newest")).select("slug", "newest.*")
     return docs.join(standing, ["slug", "run_id", "experiment_id"], "left_semi").select(
         "markdown", "slug", "experiment_id", "run_id", "written_at"
     )

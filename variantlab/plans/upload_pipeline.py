@@ -7,8 +7,8 @@
   that are not analysed, with their path and errors), ``prepared_rows``
   (typed rows of valid files) and ``results`` (one status row per
   registration);
-* ``reports/run_id=<run_id>/attempt=<id>/slug=<slug>/experiment_id=<id>/``: one Markdown document per
-  analysed registration;
+* ``reports/run_id=<run_id>/``: a table with one Markdown document per
+  analysed registration, under its slug;
 * ``log/run_id=<run_id>/``: one log row per analysed registration.
 
 Unsupported suffixes and missing files are rejected with their status in
