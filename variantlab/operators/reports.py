@@ -378,9 +378,8 @@ def result_json(
         F.col("metrics"),
         F.struct("main_test", "normality", F.coalesce("pairs", F.array().cast(pair_items.schema["pairs"].dataType)).alias("pairs")).alias("statistics"),
         F.col("narrative"),
-        F.struct(
-            F.concat(F.lit(report_root.rstrip("/") + "/slug="), slug, F.lit("/experiment_id="), F.col(KEY).cast("string")).alias("report")
-        ).alias("outputs"),
+        # The report is the row of this slug and experiment in the table at that path.
+        F.struct(F.lit(report_root.rstrip("/")).alias("report"), slug.alias("slug"), F.col(KEY)).alias("outputs"),
     )
     results = doc.select(KEY, slug.alias("slug"), F.to_json(payload).alias("result"))
     if rejected is None:
