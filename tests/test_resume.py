@@ -12,6 +12,7 @@ from variantlab.operators.metrics import variant_summary
 from variantlab.plans.feed_pipeline import current_reports, read_log, run_feed_pipeline
 from variantlab.plans.incremental import load_windows
 from variantlab.sources.tables import read_feed, read_register
+from variantlab.sources.workspace import finished_attempts
 from variantlab.streaming import feed_stream as fs
 
 
@@ -78,3 +79,13 @@ def test_a_batch_reads_the_rows_of_its_experiments(spark, tiny):
     assert rows.count() == feed.where(F.col("experiment_id").isin(touched)).count() + spark.read.parquet(arrived).count()
     scans = [line for line in rows._jdf.queryExecution().executedPlan().toString().split("\n") if "batch_id" in line and "PartitionFilters" in line]
     assert scans and all("bucket" in line.split("PartitionFilters")[1].split("PushedFilters")[0] for line in scans)
+
+
+def test_files_that_wait_are_decided_in_one_batch(spark, tiny):
+    root = _scratch("decisions")
+    feed = read_feed(spark, tiny)
+    few = [r[0] for r in feed.select("experiment_id").distinct().orderBy("experiment_id").limit(3).collect()]
+    feed.where(F.col("experiment_id").isin(few)).repartition(5).write.parquet(f"{root}/landing")
+    fs.start_decisions(spark, f"{root}/landing", f"{root}/checkpoint", f"{root}/out").awaitTermination()
+    assert len(finished_attempts(spark, f"{root}/out/decisions/batch_id=*")) == 1
+    assert sorted(r.experiment_id for r in fs.current_decisions(spark, f"{root}/out").collect()) == few

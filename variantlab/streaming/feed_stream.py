@@ -24,6 +24,9 @@ FEED_SCHEMA = (
 SUMMARY_KEY = ["experiment_id", "user_group"]
 # Folders that the stored rows of each batch are spread over, by experiment.
 EXPERIMENT_BUCKETS = 64
+# A batch has costs of its own, above all where experiments are analysed anew, so it
+# takes all files that wait, up to this many.
+FILES_PER_BATCH = 1000
 
 
 def _read_batches(spark: SparkSession, root: str) -> DataFrame:
@@ -40,7 +43,7 @@ def read_arrivals(spark: SparkSession, landing_dir: str, files_per_batch: int) -
 
 
 def start_variant_summary(
-    spark: SparkSession, landing_dir: str, checkpoint_dir: str, sink_dir: str, files_per_batch: int = 1,
+    spark: SparkSession, landing_dir: str, checkpoint_dir: str, sink_dir: str, files_per_batch: int = FILES_PER_BATCH,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Per-variant running totals, counts and deviations, emitted as the
@@ -97,7 +100,7 @@ def rows_of_touched(spark: SparkSession, feed_root: str, arrived: str) -> DataFr
 
 def start_decisions(
     spark: SparkSession, landing_dir: str, checkpoint_dir: str, out_root: str, register: DataFrame | None = None,
-    files_per_batch: int = 1, available_now: bool = True,
+    files_per_batch: int = FILES_PER_BATCH, available_now: bool = True,
 ) -> StreamingQuery:
     """Re-decide the experiments touched by each micro-batch.
 
@@ -162,7 +165,7 @@ def judge_waits(batch: DataFrame, before: DataFrame | None, patience_hours: int)
 
 def start_overdue_feeds(
     spark: SparkSession, landing_dir: str, checkpoint_dir: str, out_root: str, patience_hours: int = 36,
-    files_per_batch: int = 1000, available_now: bool = True,
+    files_per_batch: int = FILES_PER_BATCH, available_now: bool = True,
 ) -> StreamingQuery:
     """Report experiments whose next day of figures is late, as soon as any later
     delivery shows that the time is up.
