@@ -72,3 +72,30 @@ def test_value_bucket_is_monotone(spark, xs):
     df = spark.createDataFrame([(x,) for x in xs], "v double")
     got = sorted((r["v"], r["b"]) for r in df.select("v", value_bucket(F.col("v")).alias("b")).collect())
     assert all(b1 <= b2 for (_, b1), (_, b2) in zip(got, got[1:]))
+
+
+def test_tests_of_large_samples_equal_those_ranked_whole(spark, tiny, monkeypatch):
+    obs = inf.samples(read_feed(spark, tiny))
+
+    def results():
+        tests = ExperimentTests(obs)
+        pair = ["experiment_id", "group_a", "group_b"]
+        tables = {tests.normality: pair[:1] + ["user_group"], tests.kruskal_all: pair[:1], tests.mann_whitney_all: pair}
+        return [{k: (r.statistic, r.p_value) for k, r in _table(df, key).items()} for df, key in tables.items()]
+
+    whole = results()
+    monkeypatch.setattr(inf, "WHOLE", 40)
+    for one, other in zip(whole, results(), strict=True):
+        assert one.keys() == other.keys() and len(one) > 1
+        assert all(_same(one[k], other[k]) for k in one)
+
+
+def test_small_groups_are_ranked_without_further_shuffles(spark):
+    rows = [(k, float(v % 7), 1 + v % 2) for k in range(3) for v in range(20)]
+    counts = spark.createDataFrame(rows, "k int, value double, c bigint")
+    large = spark.createDataFrame([(1,)], "k int")
+    ranked = rank_positions(counts, ["k"], large=large)
+    expected = rank_positions(counts, ["k"])
+    columns = ["k", "value", "c", "below", "t", "n"]
+    assert sorted(ranked.select(*columns).collect()) == sorted(expected.select(*columns).collect())
+    assert "SortMergeJoin" not in ranked._jdf.queryExecution().executedPlan().toString()

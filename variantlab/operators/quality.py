@@ -30,14 +30,23 @@ def feed_checks(feed: DataFrame, keys: Sequence[str] = KEY, ignore: Sequence[str
     distinct_rows = feed.groupBy(*keys, *content).agg(F.count(F.lit(1)).alias("_copies"))
     any_null = F.greatest(*[F.col(c).isNull() for c in REQUIRED_COLUMNS])
     neg_money = F.greatest(*[F.coalesce(F.col(c) < 0, F.lit(False)) for c in MONEY_COLUMNS])
-    return distinct_rows.groupBy(*keys).agg(
+    # Labels are counted from one row per variant and partner: counting two distinct
+    # columns at once copies every row that it reads.
+    by_label = distinct_rows.groupBy(*keys, "user_group", "partner").agg(
         F.sum("_copies").alias("n_rows"),
         F.bool_or(any_null).alias("has_nulls"),
-        F.count_distinct("user_group").alias("n_groups"),
-        F.count_distinct("partner").alias("n_partners"),
         F.bool_or(F.coalesce(F.col("buyers") < 0, F.lit(False))).alias("has_negative_buyers"),
         F.bool_or(neg_money).alias("has_negative_money"),
         F.sum(F.col("_copies") - 1).alias("n_duplicates"),
+    )
+    return by_label.groupBy(*keys).agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.bool_or("has_nulls").alias("has_nulls"),
+        F.count_distinct("user_group").alias("n_groups"),
+        F.count_distinct("partner").alias("n_partners"),
+        F.bool_or("has_negative_buyers").alias("has_negative_buyers"),
+        F.bool_or("has_negative_money").alias("has_negative_money"),
+        F.sum("n_duplicates").alias("n_duplicates"),
         F.max(F.when(F.col("partner").isNotNull(), F.col("partner"))).alias("_any_partner"),
     )
 
