@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 
 from variantlab import jobs
 from variantlab.functions.text import partner_key
+from variantlab.operators import inference as inf
 from variantlab.operators.growth import cashback_return
 from variantlab.operators.metrics import variant_summary
+from variantlab.operators.ranks import rank_positions
+from variantlab.plans import monitoring
 from variantlab.plans.incremental import loaded_between
 from variantlab.plans.monitoring import sequential_tests, spent_alpha, weekly_looks
 from variantlab.sources.tables import read_feed
@@ -69,6 +72,27 @@ def test_each_look_equals_the_test_of_its_rows(spark):
     assert got[1, 3].stopped
 
 
+def test_looks_of_large_experiments_equal_those_ranked_whole(spark, monkeypatch):
+    rows = [_row(1, d, g, 5, 100 + d * 7 % 11 + (9 if g == "b" else 0), d % 3, 900) for d in range(28) for g in "ab"]
+    rows += [_row(2, d, g, 5, 10 + d * d % 17 * (1 + (g == "z")), 1, 90) for d in range(21) for g in "xyz"]
+    feed = spark.createDataFrame(rows, SCHEMA)
+    order = ["experiment_id", "look"]
+    whole = sequential_tests(feed, Workspace.fresh(spark, "looks")).orderBy(order).collect()
+    monkeypatch.setattr(inf, "WHOLE", 10)
+    cut = sequential_tests(feed, Workspace.fresh(spark, "looks")).orderBy(order).collect()
+    assert len(whole) == 7 and [r.method for r in whole] == [r.method for r in cut]
+    assert [r.p_value for r in whole] == pytest.approx([r.p_value for r in cut], rel=1e-9)
+
+
+def test_rows_are_copied_to_their_looks_by_the_tasks_that_rank_them(spark):
+    feed = spark.createDataFrame([_row(1, d, "a", 5, 100 + d, 0, 900) for d in range(21)], SCHEMA)
+    ws = Workspace.fresh(spark, "looks")
+    tests = monitoring.LookTests(ws.materialize(monitoring._calendar(feed)[1], "dated_rows"), 0.05, ws)
+    plan = rank_positions(tests.counts, monitoring.LOOK, large=tests.stats)._jdf.queryExecution().executedPlan().toString()
+    ranking = plan[: plan.index("Generate explode")]
+    assert "Window" in ranking and "Exchange hashpartitioning" not in ranking
+
+
 def test_partner_names_ignore_case_and_space(spark):
     names = spark.createDataFrame([("Parceiro  A",), ("parceiroa ",), ("PARCEIRO Á",), (None,)], "p string")
     assert [r[0] for r in names.select(partner_key(F.col("p"))).collect()] == ["parceiroa", "parceiroa", "parceiroá", None]
