@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from variantlab.operators.metrics import net_revenue
 
 DAY = ("experiment_id", "user_group", "date")
+# Up to so many partitions, Spark writes rows straight to the partitions' files;
+# for more it first gathers and sorts them in memory.
+_UNSORTED = 200
 _TOTALS = {"buyers": "bigint", "sales": "decimal(28,2)", "commission": "decimal(28,2)", "cashback": "decimal(28,2)", "net_revenue": "decimal(29,2)"}
 
 
@@ -18,11 +21,16 @@ def feed_as_known(feed: DataFrame) -> DataFrame:
     The figures known at time T are the rows with known_from <= T and known_until
     after T or NULL.  Rows are added up per delivery first, so the running totals
     go over a day's deliveries, not its rows.
+
+    A day's rows are brought together before they are added up: they are mostly of
+    different deliveries or days, so adding them up where they are read saves little
+    and holds the totals of a whole part of the feed in memory.
     """
+    n_parts = min(int(feed.sparkSession.conf.get("spark.sql.shuffle.partitions")), _UNSORTED)
     rows = feed.where("date IS NOT NULL AND user_group IS NOT NULL").select(
         *DAY, "loaded_at", "buyers", F.col("total_sales").alias("sales"), "commission", "cashback", net_revenue().alias("net_revenue")
     )
-    deliveries = rows.groupBy(*DAY, "loaded_at").agg(F.count("*").alias("n_rows"), *[F.sum(c).alias(c) for c in _TOTALS])
+    deliveries = rows.repartition(n_parts, *DAY).groupBy(*DAY, "loaded_at").agg(F.count("*").alias("n_rows"), *[F.sum(c).alias(c) for c in _TOTALS])
     in_order = Window.partitionBy(*DAY).orderBy("loaded_at")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     known = deliveries.select(
