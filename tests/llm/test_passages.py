@@ -2,6 +2,7 @@ import random
 
 import numpy as np
 
+from variantlab.llm import passages
 from variantlab.llm.passages import compact_windows, repeated_passages, run_minima
 
 
@@ -80,6 +81,27 @@ def test_documents_with_part_of_a_passage_do_not_hide_its_copy(make_docs):
     assert [(r.doc_id, r.start_word, r.n_words, r.of_doc_id, r.of_start_word) for r in rows] == [(10, 20, 60, 0, 30)]
 
 
+def test_all_different_texts_with_a_passage_are_linked(make_docs, monkeypatch):
+    draw = random.Random(4)
+
+    def text(n):
+        return ["".join(draw.choices("abcdefghij", k=6)) for _ in range(n)]
+
+    passage = text(80)
+    wordings = [[*passage[:40], *text(1), *passage[41:]] for _ in range(3)]
+    docs = [" ".join(text(20) + wordings[i % 3] + text(20)) for i in range(9)]
+    docs.append(docs[4])
+    expected = {(i, j) for i in range(9) for j in range(i)}
+    found = {(r.doc_id, r.of_doc_id) for r in repeated_passages(make_docs(docs)).collect()}
+    assert found == expected | {(9, 4)}
+    # Where many meet, equal wordings name the first one and all wordings meet.
+    monkeypatch.setattr(passages, "FEW", 2)
+    rows = repeated_passages(make_docs(docs)).collect()
+    found = {(r.doc_id, r.of_doc_id) for r in rows}
+    assert {(1, 0), (2, 0), (2, 1), (9, 4)} <= found <= expected | {(9, 4)}
+    assert {(i, i % 3) for i in range(3, 9)} <= {(r.doc_id, r.of_doc_id) for r in rows if r.similarity == 1}
+
+
 def test_parts_that_stand_apart_in_the_earlier_document_are_each_found(make_docs):
     draw = random.Random(3)
     a, b, other, lead = (["".join(draw.choices("abcdefghij", k=5)) for _ in range(100)] for _ in range(4))
