@@ -5,13 +5,14 @@ from __future__ import annotations
 import datetime as dt
 import re
 from collections import defaultdict
+from decimal import Decimal
 
 import pytest
 
 from variantlab import jobs
 from variantlab.operators import row_matches
 from variantlab.plans.feed_analysis import FeedAnalysis
-from variantlab.plans.revisions import clean_feed
+from variantlab.plans.revisions import clean_feed, cleaned_decisions
 from variantlab.sources.tables import read_feed
 from variantlab.sources.workspace import Workspace
 from variantlab.streaming import feed_stream
@@ -67,6 +68,25 @@ def test_cleaning(spark, tables, by_experiment):
     assert once.exceptAll(again).count() == again.exceptAll(once).count() == 0
 
 
+def test_only_experiments_that_cleaning_changes_are_decided_twice(spark):
+    """Made-up rows: 1 is only respelled, 2 has a copy, 3 changes its labels' order,
+    4 merges two labels and 5 names its partner in two ways."""
+    labels = {1: ("Grupo 1", "Grupo 2 "), 2: ("a", "b"), 3: ("B", "a"), 4: ("a", "A", "b"), 5: ("a", "b")}
+    rows = [
+        (e, dt.date(2024, 1, day), g, "P " if e == 5 and day > 5 else "p", 9, Decimal(50 + 7 * day % 11 + 20 * i), Decimal(10), Decimal(900), dt.datetime(2024, 2, 1))
+        for e, groups in labels.items() for i, g in enumerate(groups) for day in range(1, 13)
+    ]
+    rows.append(next(r for r in rows if r[0] == 2))
+    feed = spark.createDataFrame(rows, "experiment_id bigint, date date, user_group string, partner string, buyers bigint, "
+                                 "commission decimal(18,2), cashback decimal(18,2), total_sales decimal(18,2), loaded_at timestamp")
+    ws = Workspace.fresh(spark, "cleaned")
+    got = {r.experiment_id: (r.is_valid, r.recommendation, r.winning_variant) for r in cleaned_decisions(feed, ws).collect()}
+    every = FeedAnalysis(clean_feed(feed).drop("n_sent")).decisions.collect()
+    assert got == {r.experiment_id: (r.is_valid, r.recommendation, r.winning_variant) for r in every}
+    assert got[1][2] == "grupo 2"
+    assert {r.experiment_id for r in ws.table("as_cleaned/verdicts").collect()} == {2, 3, 4, 5}
+
+
 def test_overturned(spark, tables, by_experiment, decided):
     got = {r.experiment_id: r for r in jobs.overturned_decisions(spark, tables).collect()}
     dated = {e: rows for e, rows in by_experiment.items() if e in decided and any(r.date for r in rows)}
